@@ -4,6 +4,13 @@ Jobs that publish a table write it under the shared folder and return the
 table read back from storage, so the caller's DataFrame no longer carries the
 lineage of the computation and the returned rows are exactly the stored ones.
 Writes overwrite the whole target, so a rerun gives the same table.
+
+Layout: rows are range-partitioned on the partition columns followed by the
+clustering columns before the write.  Each task then holds one contiguous
+slice of the key range, so it writes into one or two partition folders
+instead of all of them (no small-file explosion), a large partition value is
+still spread over several tasks, and the Parquet min/max statistics of each
+file cover a narrow range that filters on the clustering columns can skip.
 """
 
 from __future__ import annotations
@@ -13,9 +20,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet, optionally partitioned; each task writes its rows grouped by partition."""
-    writer_df = df.sortWithinPartitions(*partition_by) if partition_by else df
+def write_table(
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    cluster_by: Sequence[str] = (),
+    mode: str = "overwrite",
+) -> None:
+    """Write ``df`` as Parquet, optionally in partition folders and clustered by key ranges."""
+    keys = [*partition_by, *cluster_by]
+    writer_df = df.repartitionByRange(*keys).sortWithinPartitions(*keys) if keys else df
     writer = writer_df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -27,7 +41,9 @@ def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
-def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def publish(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
+) -> DataFrame:
     """Write ``df`` to ``path`` (overwriting) and return the stored table."""
-    write_table(df, path, partition_by)
+    write_table(df, path, partition_by, cluster_by)
     return read_back(df.sparkSession, path, df)

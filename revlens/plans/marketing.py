@@ -155,7 +155,7 @@ def run_ad_performance(spark: SparkSession, base_dir: str) -> DataFrame:
         read_table(spark, base_dir, "fb_campaigns"),
         read_table(spark, base_dir, "google_ads_daily"),
     )
-    return publish(table, output_path(spark, "ad_performance"), partition_by=["ad_date"])
+    return publish(table, output_path(spark, "ad_performance"), cluster_by=["ad_date", "campaign_name"])
 
 
 def run_backfill(spark: SparkSession, base_dir: str) -> DataFrame:

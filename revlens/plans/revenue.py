@@ -182,7 +182,7 @@ def run_monthly_revenue_context(spark: SparkSession, base_dir: str) -> DataFrame
 def run_mrr_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the ledger and write it partitioned by month; returns the stored table."""
     ledger = mrr_ledger(read_table(spark, base_dir, "game_payments"), read_table(spark, base_dir, "game_users"))
-    return publish(ledger, output_path(spark, "mrr_ledger"), partition_by=["current_month"])
+    return publish(ledger, output_path(spark, "mrr_ledger"), partition_by=["current_month"], cluster_by=["user_id"])
 
 
 def run_mrr_movement_summary(spark: SparkSession, base_dir: str) -> DataFrame:
