@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -68,3 +69,13 @@ def shared_dir(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder for a job's output table."""
     return os.path.join(shared_dir(spark), "tables", *parts)
+
+
+def state_path(spark: SparkSession, name: str, source: str) -> str:
+    """A job's state folder below the shared folder, keyed by the source it reads.
+
+    Resumable jobs keep progress next to their output; keying the folder by
+    the source path keeps two sources from ever sharing progress.
+    """
+    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:16]
+    return output_path(spark, name, digest)
