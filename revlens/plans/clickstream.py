@@ -24,6 +24,7 @@ from revlens.functions import (
     utc_date_from_micros,
     week_start,
 )
+from revlens.operators.ordered import with_global_order
 from revlens.operators.scalars import attach_totals
 from revlens.operators.tables import publish
 from revlens.session import output_path
@@ -341,6 +342,56 @@ def event_extract(ev: DataFrame, names: tuple[str, ...] | None = None, start: st
     )
 
 
+CLIENT_CARD_ORDER = [
+    "user_pseudo_id", "event_timestamp", "event_name", "session_id", "ltv", "revenue", "campaign", "source",
+    "device_category", "country", "first_touch_timestamp",
+]
+
+
+def client_card(ev: DataFrame) -> DataFrame:
+    """Each user's purchases with a non-zero lifetime value, numbered in time order.
+
+    One row per purchase: ``purchase_no`` (1 for the user's first), date and
+    time, event, session, first-touch date, device, country, lifetime value,
+    revenue, campaign and source.  Numbers come from the distributed global
+    order of all such purchases (user, then time, then the other columns as
+    tie-breakers) minus each user's first position, a grouped minimum; no
+    window or array ever holds one user's purchases in a single task.
+    """
+    ltv = F.col("user_ltv.revenue")
+    rows = ev.where(is_event(PURCHASE) & ltv.isNotNull() & (ltv != 0) & F.col("user_pseudo_id").isNotNull()).select(
+        "user_pseudo_id",
+        "event_timestamp",
+        "event_name",
+        session_id().alias("session_id"),
+        ltv.alias("ltv"),
+        F.col("ecommerce.purchase_revenue").alias("revenue"),
+        F.col("traffic_source.name").alias("campaign"),
+        F.col("traffic_source.source").alias("source"),
+        F.col("device.category").alias("device_category"),
+        F.col("geo.country").alias("country"),
+        F.col("user_first_touch_timestamp").alias("first_touch_timestamp"),
+    )
+    placed = with_global_order(rows, [F.col(c).asc_nulls_first() for c in CLIENT_CARD_ORDER], position="_pos")
+    firsts = placed.groupBy("user_pseudo_id").agg(F.min("_pos").alias("_first"))
+    numbered = placed.join(firsts, "user_pseudo_id")
+    return numbered.select(
+        "user_pseudo_id",
+        (F.col("_pos") - F.col("_first") + F.lit(1)).alias("purchase_no"),
+        utc_date_from_micros("event_timestamp").alias("purchase_date"),
+        F.date_format(F.timestamp_micros("event_timestamp"), "HH:mm:ss").alias("purchase_time"),
+        "event_name",
+        "session_id",
+        utc_date_from_micros("first_touch_timestamp").alias("first_touch_date"),
+        "device_category",
+        "country",
+        "ltv",
+        "revenue",
+        "campaign",
+        "source",
+    )
+
+
 # Jobs.
 
 
@@ -412,6 +463,10 @@ def run_top_users_by_purchases(spark, base_dir):
     return top_users_by_purchases(_ev(spark, base_dir))
 
 
+def run_client_card(spark, base_dir):
+    return client_card(_ev(spark, base_dir))
+
+
 def run_top_users_by_revenue(spark, base_dir):
     return top_users_by_revenue(_ev(spark, base_dir))
 

@@ -44,3 +44,9 @@ def test_distinct_users_approx_within_bound(spark, dataset):
     assert set(got) == set(want)
     for day, n in want.items():
         assert abs(got[day] - n) <= 0.05 * n, (day, got[day], n)
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_client_card(spark, dataset):
+    df = check_against_sql(spark, clickstream.run_client_card, load("client_card"), dataset)
+    assert df.count() > 0
