@@ -107,7 +107,8 @@ def weighted_median(runs: DataFrame) -> DataFrame:
     there is nothing to rank).
     """
     pos = runs_with_positions(runs.where(F.col("weight") > 0))
-    total = runs.agg(F.coalesce(F.sum("weight"), F.lit(0)).cast("long").alias("n"))
+    # The last position is the total weight; read from the stored order, not the runs again.
+    total = pos.agg(F.coalesce(F.max("last_pos"), F.lit(0)).cast("long").alias("n"))
     targets = total.select(
         "n",
         F.floor((F.col("n") + 1) / 2).cast("long").alias("p1"),

@@ -19,6 +19,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revlens.session import shared_dir
+
 
 def write_table(
     df: DataFrame,
@@ -47,3 +49,15 @@ def publish(
     """Write ``df`` to ``path`` (overwriting) and return the stored table."""
     write_table(df, path, partition_by, cluster_by)
     return read_back(df.sparkSession, path, df)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and return the stored rows.
+
+    Used where several consumers derive from one aggregate (a table and its
+    total, two rankings of the same sums): without it, each consumer whose
+    columns differ after pruning recomputes the aggregate from a new scan of
+    the input.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

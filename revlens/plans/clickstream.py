@@ -26,7 +26,7 @@ from revlens.functions import (
 )
 from revlens.operators.ordered import with_global_order
 from revlens.operators.scalars import attach_totals
-from revlens.operators.tables import publish
+from revlens.operators.tables import materialize, publish
 from revlens.session import output_path
 from revlens.sources import read_table
 
@@ -108,7 +108,8 @@ def period_kpis(ev: DataFrame) -> DataFrame:
         F.sum("ltv_sum").alias("ltv_sum"),
         F.sum("ltv_n").alias("ltv_n"),
     ).where(F.col("purchase") > 0)
-    months = monthly.select(
+    # One row per month, stored once: the total row reads it instead of the events.
+    months = materialize(monthly).select(
         F.date_format("month", "yyyy-MM-dd").alias("period"),
         F.col("revenue").cast("double").alias("revenue"),
         *[F.col(c).cast("long").alias(c) for c in ("session_start", "view_item", "add_to_cart", "purchase")],

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from revlens.functions import ratio, whole_days_between_micros
 from revlens.operators.ordered import runs_with_positions, weighted_runs
 from revlens.operators.scalars import attach_totals
+from revlens.operators.tables import materialize
 from revlens.plans.clickstream import PURCHASE, event_day, is_event
 from revlens.sources import read_table
 
@@ -62,7 +63,7 @@ def ltv_concentration(ev: DataFrame, tiles: int = 100, top: int = 20, median_til
     are computed from run overlaps and many equal values cost one row.
     """
     buyers = _buyer_rows(ev).groupBy("user_pseudo_id").agg(F.max("user_ltv.revenue").alias("ltv"))
-    buyers = buyers.where(F.col("ltv").isNotNull())
+    buyers = materialize(buyers.where(F.col("ltv").isNotNull()))
     stats = buyers.agg(F.count(F.lit(1)).alias("n"), F.sum("ltv").alias("total"))
     runs = runs_with_positions(weighted_runs(buyers, "ltv"), descending=True)
 
@@ -102,8 +103,8 @@ def pareto_share(ev: DataFrame, fraction: float = 0.2) -> DataFrame:
     ``k = round(n * fraction)`` buyers are counted, plus every buyer tied with
     the ``k``-th; no row when ``k`` is 0.
     """
-    buyers = _buyer_rows(ev).groupBy("user_pseudo_id").agg(
-        F.sum("ecommerce.purchase_revenue_in_usd").alias("revenue")
+    buyers = materialize(
+        _buyer_rows(ev).groupBy("user_pseudo_id").agg(F.sum("ecommerce.purchase_revenue_in_usd").alias("revenue"))
     )
     stats = buyers.agg(F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("total")).withColumn(
         "k", F.round(F.col("n") * F.lit(fraction), 0).cast("long")
@@ -133,8 +134,10 @@ def buyer_mix(ev: DataFrame, dim: str, name: str) -> DataFrame:
     )
     ever = F.max("bought_here").over(Window.partitionBy("user_pseudo_id"))
     pairs = pairs.withColumn("ever_bought", ever)
-    per_value = pairs.groupBy(name).agg(
-        F.count_if("bought_here").alias("buyers"), F.count_if(~F.col("ever_bought")).alias("non_buyers")
+    per_value = materialize(
+        pairs.groupBy(name).agg(
+            F.count_if("bought_here").alias("buyers"), F.count_if(~F.col("ever_bought")).alias("non_buyers")
+        )
     )
     totals = per_value.agg(F.sum("buyers").alias("_tb"), F.sum("non_buyers").alias("_tn"))
     both = attach_totals(per_value, totals).where(
@@ -161,8 +164,10 @@ def buyer_mix_by_device(ev: DataFrame) -> DataFrame:
 def time_to_first_purchase(ev: DataFrame) -> DataFrame:
     """Per user, the fewest whole days from first visit to a purchase, with the mean over buyers."""
     lag = whole_days_between_micros("user_first_touch_timestamp", "event_timestamp")
-    per_user = ev.where(F.col("user_pseudo_id").isNotNull()).groupBy("user_pseudo_id").agg(
-        F.min(F.when(is_event(PURCHASE), lag)).alias("days")
+    per_user = materialize(
+        ev.where(F.col("user_pseudo_id").isNotNull()).groupBy("user_pseudo_id").agg(
+            F.min(F.when(is_event(PURCHASE), lag)).alias("days")
+        )
     )
     mean = per_user.agg(F.round(F.avg("days"), 0).alias("mean_days"))
     return attach_totals(per_user, mean)

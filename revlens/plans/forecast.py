@@ -3,7 +3,8 @@
 The forecast answers: how much will each buyer spend over the next
 ``horizon_days`` days?  It is learned from the data's own past:
 
-1. *Snapshot* features per buyer as of a day: purchase frequency, purchase
+1. *Snapshot* features per buyer as of a day (one grouped pass gives both
+   snapshots and the label below): purchase frequency, purchase
    rows, days since the last and the first purchase, mean and total value,
    and events of any kind in the 30 days before the day.
 2. *Training rows*: the snapshot as of ``as_of - horizon_days`` (``as_of`` is
@@ -32,6 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators.scalars import attach_totals
+from revlens.operators.tables import materialize
 from revlens.plans.clickstream import PURCHASE, event_day, is_event
 from revlens.sources import read_table
 
@@ -51,51 +53,73 @@ def _latest_day(ev: DataFrame) -> DataFrame:
     return ev.agg(F.max(event_day()).alias("_latest"))
 
 
-def buyer_snapshot(ev: DataFrame, day: Column) -> DataFrame:
-    """Features per buyer from the rows up to ``day`` (a column of the rows, e.g. an attached date).
-
-    Buyers are users with at least one purchase row by ``day``.
-    """
-    rows = ev.where(F.col("user_pseudo_id").isNotNull()).select(
-        "user_pseudo_id", "event_name", "event_value_in_usd", event_day().alias("_day"), day.alias("_as_of")
-    ).where(F.col("_day") <= F.col("_as_of"))
-    purchase = is_event(PURCHASE)
+def _snapshot_aggs(as_of: Column, prefix: str) -> list[Column]:
+    """Aggregates of the features as of ``as_of`` (rows after it are ignored), named with ``prefix``."""
+    seen = F.col("_day") <= as_of
+    purchase = seen & is_event(PURCHASE)
     value = F.when(purchase, F.col("event_value_in_usd"))
-    per_user = rows.groupBy("user_pseudo_id").agg(
-        F.first("_as_of").alias("as_of"),
-        F.count(value).alias("frequency"),
-        F.count_if(purchase).alias("purchase_rows"),
-        F.max(F.when(purchase, F.col("_day"))).alias("_last"),
-        F.min(F.when(purchase, F.col("_day"))).alias("_first"),
-        F.coalesce(F.avg(value), F.lit(0.0)).alias("avg_value"),
-        F.coalesce(F.sum(value), F.lit(0.0)).alias("revenue"),
-        F.count_if(F.col("_day") > F.date_sub(F.col("_as_of"), ACTIVITY_DAYS)).alias("recent_events"),
-    )
-    return per_user.where(F.col("purchase_rows") > 0).select(
+    return [
+        F.count(value).alias(f"{prefix}frequency"),
+        F.count_if(purchase).alias(f"{prefix}purchase_rows"),
+        F.max(F.when(purchase, F.col("_day"))).alias(f"{prefix}last"),
+        F.min(F.when(purchase, F.col("_day"))).alias(f"{prefix}first"),
+        F.coalesce(F.avg(value), F.lit(0.0)).alias(f"{prefix}avg_value"),
+        F.coalesce(F.sum(value), F.lit(0.0)).alias(f"{prefix}revenue"),
+        F.count_if(seen & (F.col("_day") > F.date_sub(as_of, ACTIVITY_DAYS))).alias(f"{prefix}recent_events"),
+    ]
+
+
+def _snapshot(per_user: DataFrame, as_of: str, prefix: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The buyers of one snapshot with the forecast's feature columns."""
+    p = prefix
+    return per_user.where(F.col(f"{p}purchase_rows") > 0).select(
         "user_pseudo_id",
-        "as_of",
-        F.col("frequency").cast("double"),
-        F.col("purchase_rows").cast("double"),
-        F.datediff("as_of", "_last").cast("double").alias("days_since_last_purchase"),
-        F.datediff("as_of", "_first").cast("double").alias("days_since_first_purchase"),
-        F.col("avg_value").cast("double"),
-        F.col("revenue").cast("double"),
-        F.col("recent_events").cast("double"),
+        F.col(as_of).alias("as_of"),
+        F.col(f"{p}frequency").cast("double").alias("frequency"),
+        F.col(f"{p}purchase_rows").cast("double").alias("purchase_rows"),
+        F.datediff(as_of, f"{p}last").cast("double").alias("days_since_last_purchase"),
+        F.datediff(as_of, f"{p}first").cast("double").alias("days_since_first_purchase"),
+        F.col(f"{p}avg_value").cast("double").alias("avg_value"),
+        F.col(f"{p}revenue").cast("double").alias("revenue"),
+        F.col(f"{p}recent_events").cast("double").alias("recent_events"),
+        *extra,
     )
 
 
-def training_rows(ev: DataFrame, horizon_days: int = 30) -> DataFrame:
-    """Snapshot as of ``horizon_days`` before the latest day, labelled with the revenue that followed."""
-    latest = _latest_day(ev)
-    with_cut = attach_totals(ev, latest).withColumn("_cut", F.date_sub("_latest", horizon_days))
-    features = buyer_snapshot(with_cut, F.col("_cut"))
-    after = with_cut.where(
-        is_event(PURCHASE) & (event_day() > F.col("_cut")) & F.col("user_pseudo_id").isNotNull()
+def buyer_history(ev: DataFrame, horizon_days: int = 30) -> DataFrame:
+    """One row per user: the features as of the cut and as of the latest day, and the label.
+
+    The cut is ``horizon_days`` before the latest event day; the label is the
+    revenue of the user's purchases after the cut.  Both snapshots and the
+    label come from one grouped pass over the events, stored once for
+    training and scoring.
+    """
+    latest = materialize(_latest_day(ev))
+    rows = attach_totals(
+        ev.where(F.col("user_pseudo_id").isNotNull()).select(
+            "user_pseudo_id", "event_name", "event_value_in_usd", event_day().alias("_day")
+        ),
+        latest,
+    ).withColumn("_cut", F.date_sub("_latest", horizon_days))
+    after_cut = is_event(PURCHASE) & (F.col("_day") > F.col("_cut"))
+    per_user = rows.groupBy("user_pseudo_id").agg(
+        F.first("_cut").alias("cut"),
+        F.first("_latest").alias("latest"),
+        *_snapshot_aggs(F.col("_cut"), "c_"),
+        *_snapshot_aggs(F.col("_latest"), "n_"),
+        F.coalesce(F.sum(F.when(after_cut, F.col("event_value_in_usd"))), F.lit(0.0)).cast("double").alias("label"),
     )
-    label = after.groupBy("user_pseudo_id").agg(F.sum("event_value_in_usd").alias("_future"))
-    return features.join(label, "user_pseudo_id", "left").withColumn(
-        "label", F.coalesce(F.col("_future"), F.lit(0.0)).cast("double")
-    ).drop("_future")
+    return materialize(per_user)
+
+
+def training_rows(history: DataFrame) -> DataFrame:
+    """Buyers as of the cut with their features and the revenue that followed (``label``)."""
+    return _snapshot(history, "cut", "c_", ("label",))
+
+
+def current_rows(history: DataFrame) -> DataFrame:
+    """Buyers as of the latest day with their features."""
+    return _snapshot(history, "latest", "n_")
 
 
 def _bucket(col: str, bounds: tuple[int, ...]) -> Column:
@@ -119,14 +143,14 @@ def segment(snapshot: DataFrame) -> DataFrame:
 
 
 def fit_model(train: DataFrame, prior_weight: float = PRIOR_WEIGHT) -> DataFrame:
-    """The segment table: segment, training buyers, mean label and the shrunk forecast."""
+    """The segment table: segment, training buyers, mean label and the shrunk forecast (stored once)."""
     labelled = segment(train)
     overall = labelled.agg(F.avg("label").alias("_overall"))
     per_segment = labelled.groupBy("segment").agg(
         F.count(F.lit(1)).alias("buyers"), F.avg("label").alias("segment_mean")
     )
     k = F.lit(prior_weight)
-    return attach_totals(per_segment, overall).select(
+    table = attach_totals(per_segment, overall).select(
         "segment",
         "buyers",
         "segment_mean",
@@ -135,6 +159,7 @@ def fit_model(train: DataFrame, prior_weight: float = PRIOR_WEIGHT) -> DataFrame
             "forecast"
         ),
     )
+    return materialize(table)
 
 
 def apply_model(model: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -154,7 +179,7 @@ def _in_holdout(share: float) -> Column:
 
 def holdout_scores(ev: DataFrame, horizon_days: int = 30, share: float = 0.3) -> DataFrame:
     """Held-out buyers: root mean squared error of the model and of the overall-mean forecast, and totals."""
-    rows = training_rows(ev, horizon_days)
+    rows = training_rows(buyer_history(ev, horizon_days))
     model = fit_model(rows.where(~_in_holdout(share)))
     scored = apply_model(model, rows.where(_in_holdout(share)))
     overall = model.agg(F.first("overall_mean").alias("_overall"))
@@ -169,9 +194,9 @@ def holdout_scores(ev: DataFrame, horizon_days: int = 30, share: float = 0.3) ->
 
 def ltv_forecast(ev: DataFrame, horizon_days: int = 30) -> DataFrame:
     """Per buyer: the features as of the latest day and the forecast revenue of the next ``horizon_days``."""
-    model = fit_model(training_rows(ev, horizon_days))
-    latest = attach_totals(ev, _latest_day(ev))
-    scored = apply_model(model, buyer_snapshot(latest, F.col("_latest")))
+    history = buyer_history(ev, horizon_days)
+    model = fit_model(training_rows(history))
+    scored = apply_model(model, current_rows(history))
     return scored.select(
         "user_pseudo_id",
         "as_of",

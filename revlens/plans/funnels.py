@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from revlens.functions import first_match, first_param, param_value, ratio, session_id
 from revlens.operators.scalars import attach_totals
+from revlens.operators.tables import materialize
 from revlens.plans.clickstream import PURCHASE, event_day, in_shards, is_event
 from revlens.sources import read_table
 
@@ -122,15 +123,17 @@ def landing_page_conversion(ev: DataFrame, start: str | None = None, end: str |
     sessions = _sessions(in_shards(ev, start, end))
     location = param_value("page_location", "string_value")
     landing = first_match(location, PAGE_SEGMENT) if page == "segment" else F.try_parse_url(location, F.lit("PATH"))
-    starts = sessions.where(is_event("session_start")).select(
-        landing.alias("page"), "user_pseudo_id", "session_id"
-    ).distinct()
-    bought = sessions.where(is_event(PURCHASE)).groupBy("user_pseudo_id", "session_id").agg(
-        F.count(F.lit(1)).alias("_purchases")
+    # One grouped pass per session: its distinct landing pages (wrapped so a NULL page is kept) and its
+    # purchase rows.  The page set is bounded by the distinct pages, and deduplicated in each task first.
+    per_session = sessions.where(F.col("event_name").isin("session_start", PURCHASE)).groupBy(
+        "user_pseudo_id", "session_id"
+    ).agg(
+        F.collect_set(F.when(is_event("session_start"), F.struct(landing.alias("page")))).alias("_pages"),
+        F.count_if(is_event(PURCHASE)).alias("_purchases"),
     )
-    joined = starts.join(bought, ["user_pseudo_id", "session_id"], "left")
-    per_page = joined.groupBy("page").agg(
-        F.count(F.lit(1)).alias("sessions"), F.coalesce(F.sum("_purchases"), F.lit(0)).cast("long").alias("purchases")
+    started = per_session.select(F.explode("_pages").alias("_p"), "_purchases")
+    per_page = started.groupBy(F.col("_p.page").alias("page")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("_purchases").cast("long").alias("purchases")
     )
     return per_page.withColumn("conversion", F.round(ratio(F.col("purchases"), F.col("sessions"), 100.0), 2))
 
@@ -147,10 +150,13 @@ def engagement_correlation(ev: DataFrame) -> DataFrame:
     is_one = (engaged["string_value"] == F.lit("1")) | (engaged["int_value"] == F.lit(1)) | (
         engaged["float_value"] == F.lit(1.0)
     )
-    per_session = _sessions(ev).groupBy("user_pseudo_id", "session_id").agg(
-        F.count_if(is_one).alias("engaged"),
-        F.sum(param_value("engagement_time_msec", "int_value")).alias("engagement_time"),
-        F.count_if(is_event(PURCHASE)).alias("purchases"),
+    # One row per session, stored once: the correlations read it instead of rescanning the events.
+    per_session = materialize(
+        _sessions(ev).groupBy("user_pseudo_id", "session_id").agg(
+            F.count_if(is_one).alias("engaged"),
+            F.sum(param_value("engagement_time_msec", "int_value")).alias("engagement_time"),
+            F.count_if(is_event(PURCHASE)).alias("purchases"),
+        )
     )
     with_time = F.when(F.col("engagement_time").isNotNull(), F.col("purchases"))
     corr = per_session.withColumn("_p_timed", with_time).agg(

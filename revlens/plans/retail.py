@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from revlens.functions import serial_to_date
 from revlens.operators.ordered import weighted_median, weighted_runs, with_global_order
 from revlens.operators.scalars import attach_totals
-from revlens.operators.tables import publish, write_table
+from revlens.operators.tables import materialize, publish, write_table
 from revlens.session import output_path
 from revlens.sources import read_table
 
@@ -353,7 +353,8 @@ def _top_with_position(df: DataFrame, k: int, order: list[Column]) -> DataFrame:
 
 def product_sales_rank(tx: DataFrame, k: int = 15) -> DataFrame:
     """The best and the worst ``k`` products by total sales, with positions."""
-    per_product = tx.groupBy("prod_name").agg(sales_sum().alias("sales"))
+    # One row per product, stored once for both rankings.
+    per_product = materialize(tx.groupBy("prod_name").agg(sales_sum().alias("sales")))
     best = _top_with_position(per_product, k, [F.col("sales").desc(), F.col("prod_name").asc()])
     worst = _top_with_position(per_product, k, [F.col("sales").asc(), F.col("prod_name").asc()])
     out = best.select(F.lit("best").alias("ranking"), "position", "prod_name", "sales").unionByName(

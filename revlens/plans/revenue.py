@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions import age_days, month_start
 from revlens.operators.ordered import weighted_median, weighted_runs
-from revlens.operators.tables import publish
+from revlens.operators.tables import materialize, publish
 from revlens.session import output_path
 from revlens.sources import read_table
 
@@ -135,7 +135,8 @@ def top_earners(payments: DataFrame, group: str = "game_name", value: str = "rev
     holding a third of all payments never sends more than ``n`` rows per task.
     """
     paid = payments.where(F.col(value).isNotNull()).select(group, value)
-    means = paid.groupBy(group).agg(F.avg(value).alias("_mean"))
+    # One row per group, stored once.
+    means = materialize(paid.groupBy(group).agg(F.avg(value).alias("_mean")))
     qualifying = paid.join(means, group).where(F.col(value) >= F.col("_mean")).select(group, value)
     counts = qualifying.groupBy(group).agg(F.count(F.lit(1)).alias("_qualifying"))
     rank = Window.partitionBy(group).orderBy(F.col(value).desc())

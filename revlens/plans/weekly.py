@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions import ratio, session_id
 from revlens.operators.scalars import attach_totals
-from revlens.operators.tables import publish
+from revlens.operators.tables import materialize, publish
 from revlens.plans.clickstream import PURCHASE, event_week, is_event, item_quantity
 from revlens.session import output_path
 from revlens.sources import read_table
@@ -48,7 +48,12 @@ def _weekly_order_values(ev: DataFrame) -> DataFrame:
 
 
 def _with_order_values(weekly: DataFrame) -> DataFrame:
-    """Add week_aov and the overall aov (purchase revenue over all purchase events) to a weekly table."""
+    """Add week_aov and the overall aov (purchase revenue over all purchase events) to a weekly table.
+
+    The weekly table (one row per week) is stored once, so the overall value
+    is computed from it rather than from a second scan of the events.
+    """
+    weekly = materialize(weekly)
     overall = weekly.agg(
         F.round(ratio(F.sum("_purchase_revenue"), F.sum("_week_purchases")), 2).alias("aov")
     )
