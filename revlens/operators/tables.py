@@ -15,7 +15,8 @@ file cover a narrow range that filters on the clustering columns can skip.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,3 +62,18 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def write_tables(builds: Sequence[tuple[Callable[[], DataFrame], str]], parallel: int = 4) -> None:
+    """Build and write several independent tables as concurrent Spark jobs.
+
+    ``builds`` pairs a function returning the DataFrame with its target path.
+    Each table is built and written in its own thread, so the scheduler runs
+    the tasks of small, independent writes side by side instead of leaving
+    most task slots idle while they run one after another.  Building happens
+    in the thread too, since some tables run jobs while they are built.
+    """
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = [pool.submit(lambda b=build, p=path: write_table(b(), p)) for build, path in builds]
+        for future in futures:
+            future.result()

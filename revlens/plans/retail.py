@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from revlens.functions import serial_to_date
 from revlens.operators.ordered import weighted_median, weighted_runs, with_global_order
 from revlens.operators.scalars import attach_totals
-from revlens.operators.tables import materialize, publish, write_table
+from revlens.operators.tables import materialize, read_back, write_tables
 from revlens.session import output_path
 from revlens.sources import read_table
 
@@ -421,13 +421,17 @@ def write_prepared_transactions(spark: SparkSession, txns: DataFrame, customers:
     available to whoever checks the run; the key figures are also logged.
     Returns the stored clean table.
     """
-    audit = join_key_audit(txns, customers)
-    write_table(table_profile(txns), f"{folder}/profile_txns")
-    write_table(table_profile(customers), f"{folder}/profile_customers")
-    write_table(audit, f"{folder}/join_key_audit")
     joined = enrich_transactions(txns, customers)
-    write_table(duplicate_rows(joined), f"{folder}/duplicate_rows")
-    tx = publish(drop_duplicate_rows(joined), f"{folder}/tx")
+    clean = drop_duplicate_rows(joined)
+    # The five tables are independent and are written as concurrent jobs.
+    write_tables([
+        (lambda: table_profile(txns), f"{folder}/profile_txns"),
+        (lambda: table_profile(customers), f"{folder}/profile_customers"),
+        (lambda: join_key_audit(txns, customers), f"{folder}/join_key_audit"),
+        (lambda: duplicate_rows(joined), f"{folder}/duplicate_rows"),
+        (lambda: clean, f"{folder}/tx"),
+    ])
+    tx = read_back(spark, f"{folder}/tx", clean)
     cards = spark.read.parquet(f"{folder}/join_key_audit").first()
     removed = spark.read.parquet(f"{folder}/duplicate_rows").count()
     log.info("retail cards %s; duplicate rows removed: %d", cards.asDict() if cards else {}, removed)
@@ -449,11 +453,9 @@ RANKINGS = [
 def sales_report(spark: SparkSession, txns: DataFrame, customers: DataFrame, folder: str) -> DataFrame:
     """Prepare ``tx`` once, write every ranking table below ``folder``; rows written per table."""
     tx = write_prepared_transactions(spark, txns, customers, folder)
-    written = []
-    for name, build in RANKINGS:
-        path = f"{folder}/{name}"
-        write_table(build(tx), path)
-        written.append((name, spark.read.parquet(path).count()))
+    # Every ranking reads the stored tx; they are written as concurrent jobs.
+    write_tables([(lambda b=build: b(tx), f"{folder}/{name}") for name, build in RANKINGS])
+    written = [(name, spark.read.parquet(f"{folder}/{name}").count()) for name, _ in RANKINGS]
     # One small row per written table.
     return spark.createDataFrame(written, "output string, rows bigint")
 
