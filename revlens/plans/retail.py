@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revlens.functions import serial_to_date
+from revlens.operators.expand import DEFAULT_CHUNK, expand_counts
 from revlens.operators.ordered import weighted_median, weighted_runs, with_global_order
 from revlens.operators.scalars import attach_totals
 from revlens.operators.tables import materialize, read_back, write_tables
@@ -76,17 +77,17 @@ def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def duplicate_rows(df: DataFrame) -> DataFrame:
+def duplicate_rows(df: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Every repeat of a row after its first occurrence.
 
     A row present ``c`` times yields ``c - 1`` copies, so the output plus the
     distinct rows gives back the input.  Rows are counted per distinct value
     (partially aggregated before the shuffle) and only the surplus copies are
-    generated again.
+    generated again, a hot row's copies by many tasks (``expand_counts``).
     """
     cols = df.columns
-    counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1)
-    return counts.select(*cols, F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("_copy")).drop("_copy")
+    counts = df.groupBy(*cols).agg((F.count(F.lit(1)) - F.lit(1)).alias("_surplus")).where(F.col("_surplus") > 0)
+    return expand_counts(counts, "_surplus", "_copy", chunk).select(*cols)
 
 
 def prepare_transactions(txns: DataFrame, customers: DataFrame) -> DataFrame:
@@ -300,11 +301,22 @@ def above_average_rate(txns: DataFrame) -> DataFrame:
 ROW_ID_ORDER = ["txn_date", "store_nbr", "txn_id", "prod_nbr", "prod_qty", "tot_sales", "lylty_card_nbr", "prod_name"]
 
 
-def assign_row_ids(txns: DataFrame, order: list[str] | None = None) -> DataFrame:
-    """A dense 1..n ``row_id`` in the given order, without moving all rows into one task."""
+def assign_row_ids(txns: DataFrame, order: list[str] | None = None, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """A dense 1..n ``row_id`` in the given order, without moving all rows into one task.
+
+    Identical rows are collapsed to (row, count) runs first, so only distinct
+    rows are sorted and a row repeated a third of the table is one sort key;
+    each run then receives the consecutive ids after the runs before it, its
+    copies generated by many tasks (``expand_counts``).
+    """
     order = order or ROW_ID_ORDER
-    ided = with_global_order(txns, [F.col(c).asc() for c in order], position="row_id")
-    return ided.select("row_id", *txns.columns)
+    cols = txns.columns
+    runs = txns.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    placed = with_global_order(runs, [F.col(c).asc() for c in order + [c for c in cols if c not in order]],
+                               position="_run", running={"_through": F.col("_n")})
+    copies = expand_counts(placed, "_n", "_copy", chunk)
+    row_id = F.col("_through") - F.col("_n") + F.col("_copy") + F.lit(1)
+    return copies.select(row_id.alias("row_id"), *cols)
 
 
 # ---------------------------------------------------------------------------
