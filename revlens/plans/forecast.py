@@ -22,7 +22,7 @@ The forecast answers: how much will each buyer spend over the next
 All steps are aggregations and joins: the per-user features are one shuffle
 on the user id (partially aggregated), the segment table has one row per
 segment (a few dozen, whatever the data size) and is broadcast, and the
-reference day is one global aggregate attached by a one-row broadcast.
+reference day is one global aggregate handed to every task as a scalar subquery.
 ``holdout_scores`` measures the model on buyers left out of training against
 the overall-mean forecast.
 """
