@@ -5,11 +5,14 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import threading
 
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 _LOCAL_FOLDERS: dict[str, str] = {}
+# Jobs may call ``shared_dir`` from several threads at once (concurrent writes).
+_FOLDER_LOCK = threading.Lock()
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "revlens") -> SparkSession:
@@ -52,18 +55,19 @@ def shared_dir(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     configured = sc.getConf().get(_CHECKPOINT_KEY, None)
-    if configured:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    app = sc.applicationId
-    if app not in _LOCAL_FOLDERS:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder shared by all executors")
-        folder = tempfile.mkdtemp(prefix="revlens-")
-        sc.setCheckpointDir(folder)
-        _LOCAL_FOLDERS[app] = folder
-    return _LOCAL_FOLDERS[app]
+    with _FOLDER_LOCK:
+        if configured:
+            if not sc.getCheckpointDir():
+                sc.setCheckpointDir(configured)
+            return configured.rstrip("/")
+        app = sc.applicationId
+        if app not in _LOCAL_FOLDERS:
+            if not sc.master.startswith("local"):
+                raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder shared by all executors")
+            folder = tempfile.mkdtemp(prefix="revlens-")
+            sc.setCheckpointDir(folder)
+            _LOCAL_FOLDERS[app] = folder
+        return _LOCAL_FOLDERS[app]
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:

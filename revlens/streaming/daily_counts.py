@@ -10,8 +10,9 @@ streaming aggregation cannot count distinct values, and a watermark would drop
 rows that arrive later than it allows.  Instead each micro-batch
 (``foreachBatch``) keeps three Parquet tables below the job's folder:
 
-``partials/day=D/batch=B``
-    the batch's additive counts for day D;
+``partials/batch=B``
+    the batch's additive counts, one row per day it holds (small at any
+    scale: one row per batch and day);
 ``users/day=D/batch=B``
     the batch's distinct users of day D;
 ``daily/day=D``
@@ -19,10 +20,10 @@ rows that arrive later than it allows.  Instead each micro-batch
 
 A batch writes its partials and users with dynamic partition overwrite, then
 recomputes only the days it touched from those tables (partition pruning
-limits the read to those days) and overwrites their ``daily`` partitions.  If
-Spark replays a batch after a failure, it rewrites the same ``batch=B``
-partitions with the same rows, so a restart from the saved progress gives the
-same table as an uninterrupted run.  No single task or state entry ever holds
+limits the users read to those days) and overwrites their ``daily``
+partitions.  If Spark replays a batch after a failure, it rewrites the same
+``batch=B`` partitions with the same rows, so a restart from the saved
+progress gives the same table as an uninterrupted run.  No single task or state entry ever holds
 a whole day's user set.
 """
 
@@ -113,7 +114,7 @@ def apply_batch(batch: DataFrame, batch_id: int, folder: str) -> None:
     days = [r["day"] for r in partials.select("day").collect()]
     if not days:
         return
-    _overwrite(partials, f"{folder}/partials", ["day", "batch"])
+    _overwrite(partials, f"{folder}/partials", ["batch"])
     users = rows.where(F.col("user_pseudo_id").isNotNull()).select("user_pseudo_id", "day").distinct()
     _overwrite(users.withColumn("batch", F.lit(batch_id)), f"{folder}/users", ["day", "batch"])
 

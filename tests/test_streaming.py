@@ -46,8 +46,8 @@ def test_late_files_in_any_order_and_restart(spark):
     assert_same_rows(rows_of_spark(got), want)
 
     # Replaying a finished batch changes nothing.
-    batches = sorted(int(p.split("=")[1]) for p in os.listdir(f"{folder}/partials/" + os.listdir(f"{folder}/partials")[0]))
-    assert batches
+    batches = sorted(int(p.split("=")[1]) for p in os.listdir(f"{folder}/partials") if p.startswith("batch="))
+    assert len(batches) == len(shards)
     daily_counts.apply_batch(events.where(F.col("event_date") == shards[0]), 10_000, folder)
     daily_counts.apply_batch(events.where(F.col("event_date") == shards[0]), 10_000, folder)
     doubled = events.unionByName(events.where(F.col("event_date") == shards[0]))
