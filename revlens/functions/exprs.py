@@ -20,6 +20,7 @@ __all__ = [
     "month_diff",
     "param_value",
     "percent_decode",
+    "register_sql_functions",
     "ratio",
     "serial_to_date",
     "session_id",
@@ -135,3 +136,18 @@ def percent_decode(text: str | Column) -> Column:
     escaped = F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25")
     escaped = F.regexp_replace(escaped, r"\+", "%2B")
     return F.when(F.instr(text, "%") == 0, text).otherwise(F.try_url_decode(escaped))
+
+
+# SQL body of ``decode_url_part(s)``: the same steps as ``percent_decode`` for SQL users.
+DECODE_URL_PART_SQL = (
+    "CASE WHEN instr(s, '%') = 0 THEN s "
+    "ELSE try_url_decode(replace(regexp_replace(s, '%(?![0-9A-Fa-f]{2})', '%25'), '+', '%2B')) END"
+)
+
+
+def register_sql_functions(spark) -> None:
+    """Make ``decode_url_part(s)`` callable from ``spark.sql`` in this session."""
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION decode_url_part(s STRING) RETURNS STRING RETURN "
+        + DECODE_URL_PART_SQL
+    )
