@@ -38,3 +38,16 @@ def test_scan_reads_only_used_columns(spark):
     ev = read_table(spark, data_dir("sf0.01"), "web_events")
     plan = _plan(clickstream.distinct_users(ev))
     assert "ReadSchema: struct<user_pseudo_id:string>" in plan
+
+
+def _fact_scans(df, table: str) -> int:
+    return _plan(df).count(f"/{table}.parquet]")
+
+
+def test_ledger_and_dashboards_scan_their_fact_table_once(spark):
+    base = data_dir("sf0.01")
+    ev = read_table(spark, base, "web_events")
+    ledger = revenue.mrr_ledger(read_table(spark, base, "game_payments"), read_table(spark, base, "game_users"))
+    assert _fact_scans(ledger, "game_payments") == 1
+    assert _fact_scans(clickstream.period_kpis(ev), "web_events") <= 1
+    assert _fact_scans(weekly.weekly_dashboard(ev), "web_events") <= 1
