@@ -1,36 +1,48 @@
 -- Monthly recurring-revenue movement ledger with user attributes.
-WITH monthly AS (
-    SELECT user_id, game_name,
-           CAST(date_trunc('month', payment_date) AS DATE) AS m,
-           sum(revenue_amount_usd) AS amt
+-- Neighbouring months come from self-joins on the calendar month, not from windows.
+WITH paid AS (
+    -- One row per (user, game, calendar month) with revenue.
+    SELECT user_id, game_name, CAST(date_trunc('month', payment_date) AS DATE) AS month,
+           sum(revenue_amount_usd) AS amount
     FROM game_payments
     WHERE revenue_amount_usd IS NOT NULL
     GROUP BY ALL
-), ctx AS (
-    SELECT *,
-           CAST(m - INTERVAL 1 MONTH AS DATE) AS prev_cal,
-           CAST(m + INTERVAL 1 MONTH AS DATE) AS next_cal,
-           lag(m) OVER h AS prev_m,
-           lead(m) OVER h AS next_m,
-           lag(amt) OVER h AS prev_amt
-    FROM monthly
-    WINDOW h AS (PARTITION BY user_id, game_name ORDER BY m)
+), neighbours AS (
+    -- Each paid month beside the amount of the calendar month before it (NULL when unpaid),
+    -- whether any earlier month was paid, and whether the calendar month after it is paid.
+    SELECT p.user_id, p.game_name, p.month, p.amount,
+           before.amount AS amount_month_before,
+           EXISTS (
+               SELECT 1 FROM paid e
+               WHERE e.user_id = p.user_id AND e.game_name = p.game_name AND e.month < p.month
+           ) AS paid_earlier,
+           after.month IS NOT NULL AS paid_month_after
+    FROM paid p
+    LEFT JOIN paid before
+        ON before.user_id = p.user_id AND before.game_name = p.game_name
+       AND before.month = CAST(p.month - INTERVAL 1 MONTH AS DATE)
+    LEFT JOIN paid after
+        ON after.user_id = p.user_id AND after.game_name = p.game_name
+       AND after.month = CAST(p.month + INTERVAL 1 MONTH AS DATE)
+), entries AS (
+    -- Every movement a paid month implies; absent movements are NULL and dropped below.
+    SELECT user_id, game_name, unnest([
+        {'at': month, 'kind': 'MRR', 'value': amount},
+        CASE WHEN NOT paid_earlier THEN {'at': month, 'kind': 'New MRR', 'value': amount} END,
+        CASE WHEN NOT paid_month_after
+             THEN {'at': CAST(month + INTERVAL 1 MONTH AS DATE), 'kind': 'Churned revenue', 'value': -amount} END,
+        CASE WHEN paid_earlier AND amount_month_before IS NULL
+             THEN {'at': month, 'kind': 'back_from_churn_revenue', 'value': amount} END,
+        CASE WHEN amount_month_before > amount
+             THEN {'at': month, 'kind': 'Contraction MRR', 'value': amount - amount_month_before} END,
+        CASE WHEN amount_month_before < amount
+             THEN {'at': month, 'kind': 'Expansion MRR', 'value': amount - amount_month_before} END
+    ]) AS e
+    FROM neighbours
 ), ledger AS (
-    SELECT m AS current_month, user_id, game_name, amt AS revenue_amount, 'MRR' AS revenue_type FROM ctx
-    UNION ALL
-    SELECT m, user_id, game_name, amt, 'New MRR' FROM ctx WHERE prev_m IS NULL
-    UNION ALL
-    SELECT next_cal, user_id, game_name, -amt, 'Churned revenue' FROM ctx
-    WHERE next_m IS NULL OR next_m <> next_cal
-    UNION ALL
-    SELECT m, user_id, game_name, amt, 'back_from_churn_revenue' FROM ctx
-    WHERE prev_m IS NOT NULL AND prev_m <> prev_cal
-    UNION ALL
-    SELECT m, user_id, game_name, amt - prev_amt, 'Contraction MRR' FROM ctx
-    WHERE prev_m = prev_cal AND amt < prev_amt
-    UNION ALL
-    SELECT m, user_id, game_name, amt - prev_amt, 'Expansion MRR' FROM ctx
-    WHERE prev_m = prev_cal AND amt > prev_amt
+    SELECT e.at AS current_month, user_id, game_name, e.value AS revenue_amount, e.kind AS revenue_type
+    FROM entries
+    WHERE e IS NOT NULL
 )
 SELECT l.current_month, l.user_id, l.game_name,
        CAST(l.revenue_amount AS DECIMAL(28, 2)) AS revenue_amount, l.revenue_type,

@@ -1,16 +1,17 @@
 -- Three largest payments per game among games with more than three payments at or above the mean.
-WITH paid AS (
-    SELECT game_name, revenue_amount_usd,
-           avg(revenue_amount_usd) OVER (PARTITION BY game_name) AS mean_amount
+-- Qualifying amounts are gathered per game, sorted and sliced; no window functions.
+WITH means AS (
+    SELECT game_name, avg(revenue_amount_usd) AS mean_amount
     FROM game_payments
     WHERE revenue_amount_usd IS NOT NULL
-), q AS (
-    SELECT game_name, revenue_amount_usd,
-           count(*) OVER (PARTITION BY game_name) AS n_qualifying,
-           row_number() OVER (PARTITION BY game_name ORDER BY revenue_amount_usd DESC) AS rn
-    FROM paid
-    WHERE revenue_amount_usd >= mean_amount
+    GROUP BY game_name
+), qualifying AS (
+    SELECT p.game_name, list(p.revenue_amount_usd) AS amounts
+    FROM game_payments p
+    JOIN means m ON m.game_name = p.game_name
+    WHERE p.revenue_amount_usd >= m.mean_amount
+    GROUP BY p.game_name
+    HAVING count(*) > 3
 )
-SELECT game_name, revenue_amount_usd
-FROM q
-WHERE n_qualifying > 3 AND rn <= 3
+SELECT game_name, unnest(list_slice(list_reverse_sort(amounts), 1, 3)) AS revenue_amount_usd
+FROM qualifying
