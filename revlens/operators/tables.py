@@ -5,12 +5,18 @@ table read back from storage, so the caller's DataFrame no longer carries the
 lineage of the computation and the returned rows are exactly the stored ones.
 Writes overwrite the whole target, so a rerun gives the same table.
 
-Layout: rows are range-partitioned on the partition columns followed by the
-clustering columns before the write.  Each task then holds one contiguous
-slice of the key range, so it writes into one or two partition folders
-instead of all of them (no small-file explosion), a large partition value is
-still spread over several tasks, and the Parquet min/max statistics of each
-file cover a narrow range that filters on the clustering columns can skip.
+Layout: with clustering columns, rows are range-partitioned on the partition
+columns followed by the clustering columns before the write.  Each task then
+holds one contiguous slice of the key range, so it writes into one or two
+partition folders instead of all of them (no small-file explosion), a large
+partition value is still spread over several tasks, and the Parquet min/max
+statistics of each file cover a narrow range that filters on the clustering
+columns can skip.  That costs a shuffle, worth it for tables that come out of
+a shuffle mixed across partition values (aggregates, ledgers).  Without
+clustering columns, rows stay in their tasks and are only sorted by the
+partition columns: for data already arriving in partition order, such as
+daily clickstream shards, each task writes one or two folders with no
+shuffle at all.
 """
 
 from __future__ import annotations
@@ -32,7 +38,12 @@ def write_table(
 ) -> None:
     """Write ``df`` as Parquet, optionally in partition folders and clustered by key ranges."""
     keys = [*partition_by, *cluster_by]
-    writer_df = df.repartitionByRange(*keys).sortWithinPartitions(*keys) if keys else df
+    if cluster_by:
+        writer_df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    elif partition_by:
+        writer_df = df.sortWithinPartitions(*partition_by)
+    else:
+        writer_df = df
     writer = writer_df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -475,6 +475,5 @@ def run_top_users_by_revenue(spark, base_dir):
 def run_event_extract(spark, base_dir):
     """Write the extract partitioned by shard day for the reporting tool; returns the stored rows."""
     extract = event_extract(_ev(spark, base_dir))
-    return publish(
-        extract, output_path(spark, "event_extract"), partition_by=["event_day"], cluster_by=["event_ts"]
-    )
+    # The events arrive in daily shards, so each task writes one or two day folders without a shuffle.
+    return publish(extract, output_path(spark, "event_extract"), partition_by=["event_day"])

@@ -83,9 +83,14 @@ def finished_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Replace the partitions present in ``df``.
+
+    Shards arrive one day at a time, so each task holds one or two days:
+    sorting inside the task is enough for few files per folder, and the raw
+    events are never shuffled.
+    """
     (
-        df.repartitionByRange(column, "event_timestamp")
-        .sortWithinPartitions(column, "event_timestamp")
+        df.sortWithinPartitions(column, "event_timestamp")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
