@@ -124,8 +124,16 @@ def ingest_events(
         _overwrite_partitions(
             valid.withColumn("event_day", shard_day()), f"{folder}/events", "event_day"
         )
-        rejected = checked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-        _overwrite_partitions(rejected.withColumn("shard", F.col("event_date")), f"{folder}/quarantine", "shard")
+        # Invalid rows are rare: only shards the counts show with rejects are read again, and the
+        # shard filter reaches the scan.  One row per shard reaches the driver.
+        bad = [r["event_date"] for r in counts.where(F.col("quarantined") > 0).select("event_date").collect()]
+        if bad:
+            rejected = checked.where(F.col("event_date").isin(bad) & F.col("_reason").isNotNull())
+            _overwrite_partitions(
+                rejected.withColumnRenamed("_reason", "reason").withColumn("shard", F.col("event_date")),
+                f"{folder}/quarantine",
+                "shard",
+            )
         counts.coalesce(1).write.mode("append").parquet(f"{folder}/finished")
     recorded = finished_shards(spark, folder)
     return in_range(recorded, first, last).select("event_date", "written", "quarantined")
