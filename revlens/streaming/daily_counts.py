@@ -107,16 +107,22 @@ def _overwrite(df: DataFrame, path: str, partition_by: list[str]) -> None:
 def apply_batch(batch: DataFrame, batch_id: int, folder: str) -> None:
     """Fold one micro-batch into the tables below ``folder`` (safe to repeat for the same batch)."""
     spark = batch.sparkSession
-    rows = _with_day(batch)
-    partials = rows.groupBy("day").agg(*_count_exprs(), _revenue_expr()).withColumn("batch", F.lit(batch_id))
-    partials = partials.checkpoint(eager=True)
+    shared_dir(spark)
+    # One pass over the batch: counts per (day, user).  Summed per day they are the partials; their
+    # non-NULL users are the batch's distinct (day, user) pairs.
+    per_user = (
+        _with_day(batch).groupBy("day", "user_pseudo_id").agg(*_count_exprs(), _revenue_expr()).checkpoint(eager=True)
+    )
+    partials = per_user.groupBy("day").agg(
+        *[F.sum(c).alias(c) for c in COUNT_COLUMNS], F.sum("revenue").alias("revenue")
+    ).withColumn("batch", F.lit(batch_id).cast("long"))
     # One row per day of the batch: the days to revise.
     days = [r["day"] for r in partials.select("day").collect()]
     if not days:
         return
     _overwrite(partials, f"{folder}/partials", ["batch"])
-    users = rows.where(F.col("user_pseudo_id").isNotNull()).select("user_pseudo_id", "day").distinct()
-    _overwrite(users.withColumn("batch", F.lit(batch_id)), f"{folder}/users", ["day", "batch"])
+    users = per_user.where(F.col("user_pseudo_id").isNotNull()).select("user_pseudo_id", "day")
+    _overwrite(users.withColumn("batch", F.lit(batch_id).cast("long")), f"{folder}/users", ["day", "batch"])
 
     touched = F.col("day").isin(days)
     stored = spark.read.schema(PARTIALS_SCHEMA).parquet(f"{folder}/partials").where(touched)
