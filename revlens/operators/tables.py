@@ -29,6 +29,20 @@ from pyspark.sql import DataFrame, SparkSession
 from revlens.session import shared_dir
 
 
+def spread_if_small(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Spread ``df`` over all task slots by ``by`` when it has fewer tasks than there are slots.
+
+    An input read in fewer tasks than the cluster has slots is small by
+    definition, so hashing it on the partition columns costs little and lets
+    every slot write; a large input keeps its own tasks and is never shuffled
+    here.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots, *by)
+    return df
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -41,7 +55,7 @@ def write_table(
     if cluster_by:
         writer_df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     elif partition_by:
-        writer_df = df.sortWithinPartitions(*partition_by)
+        writer_df = spread_if_small(df, partition_by).sortWithinPartitions(*partition_by)
     else:
         writer_df = df
     writer = writer_df.write.mode(mode)

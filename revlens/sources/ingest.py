@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from revlens.operators.tables import spread_if_small
 from revlens.session import shared_dir, state_path
 from revlens.sources.schemas import WEB_EVENTS
 from revlens.sources.tables import read_table, table_path
@@ -90,7 +91,8 @@ def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
     events are never shuffled.
     """
     (
-        df.sortWithinPartitions(column, "event_timestamp")
+        spread_if_small(df, [column])
+        .sortWithinPartitions(column, "event_timestamp")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
