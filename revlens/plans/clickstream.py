@@ -25,7 +25,6 @@ from revlens.functions import (
     week_start,
 )
 from revlens.operators.ordered import with_global_order
-from revlens.operators.scalars import attach_totals
 from revlens.operators.tables import materialize, publish
 from revlens.session import output_path
 from revlens.sources import read_table
