@@ -207,5 +207,10 @@ def ltv_forecast(ev: DataFrame, horizon_days: int = 30) -> DataFrame:
     )
 
 
+def run_ltv_forecast_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out error of the forecast against the overall-mean forecast, to track its quality."""
+    return holdout_scores(read_table(spark, base_dir, "web_events"))
+
+
 def run_ltv_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return ltv_forecast(read_table(spark, base_dir, "web_events"))

@@ -10,6 +10,7 @@ CASES = [
     ("cohort_ltv", cohorts.run_cohort_ltv),
     ("nest_daily_events", cohorts.run_nest_daily_events),
     ("retention_matrix", cohorts.run_retention_matrix),
+    ("weekly_retention_rates", cohorts.run_weekly_retention_rates),
     ("weekly_cohort_rows", cohorts.run_weekly_cohort_rows),
     ("fixed_cohort_retention", cohorts.run_fixed_cohort_retention),
     ("onboarding_pivot", cohorts.run_onboarding_pivot),

@@ -48,3 +48,9 @@ def test_every_buyer_gets_a_forecast(spark):
     buyers = ev.where((F.col("event_name") == "purchase") & F.col("user_pseudo_id").isNotNull())
     assert out.count() == buyers.select("user_pseudo_id").distinct().count()
     assert out.where(F.col("forecast_revenue").isNull() | (F.col("forecast_revenue") < 0)).count() == 0
+
+
+def test_accuracy_job_reports_held_out_errors(spark):
+    row = forecast.run_ltv_forecast_accuracy(spark, data_dir("sf0.01")).first()
+    assert row["buyers"] > 0 and row["model_rmse"] >= 0 and row["mean_rmse"] >= 0
+    assert row["forecast_total"] >= 0 and row["actual_total"] >= 0
