@@ -23,10 +23,14 @@ of their bucket.  The first load is simply the first merge.
 The number of buckets sets the rewrite granularity: a batch touching few
 pairs rewrites few buckets, while a batch touching every bucket costs one
 recomputation from the monthly sums, which are far smaller than the payments.
+It is fixed when the store is created and recorded in ``layout``; every later
+merge reads it from there, since hashing pairs into a different number of
+buckets would place one pair's entries in two buckets.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,6 +53,25 @@ MONTHLY_SCHEMA = T.StructType(
 LEDGER_COLUMNS = ["current_month", "user_id", "game_name", "revenue_amount", "revenue_type", *USER_ATTRIBUTES]
 
 
+DEFAULT_BUCKETS = 16
+
+
+def store_buckets(spark: SparkSession, folder: str, requested: int | None = None) -> int:
+    """The store's bucket count: recorded on its first merge, read back on every later one."""
+    try:
+        recorded = spark.read.schema("buckets int").parquet(f"{folder}/layout").first()
+    except AnalysisException:
+        recorded = None
+    if recorded is not None:
+        if requested is not None and requested != recorded["buckets"]:
+            raise ValueError(f"the store at {folder} uses {recorded['buckets']} buckets, not {requested}")
+        return recorded["buckets"]
+    buckets = requested or DEFAULT_BUCKETS
+    # One row, written once when the store is created.
+    spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("overwrite").parquet(f"{folder}/layout")
+    return buckets
+
+
 def pair_bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64(*KEYS), F.lit(buckets)).cast("int")
 
@@ -82,14 +105,16 @@ def merge_payments(
     payments: DataFrame,
     users: DataFrame,
     batch_id: str,
-    buckets: int = 64,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Merge one batch of payments into the ledger store at ``folder``; returns the stored ledger.
 
     ``batch_id`` names the batch (for example its file name); merging the same
-    id again replaces, never adds to, what that batch contributed.
+    id again replaces, never adds to, what that batch contributed.  ``buckets``
+    is only used when the store is created; later merges use the recorded one.
     """
     monthly_path, ledger_path = f"{folder}/monthly", f"{folder}/ledger"
+    buckets = store_buckets(spark, folder, buckets)
     _overwrite_partitions(_monthly_sums(payments, buckets, batch_id), monthly_path, ["bucket", "batch"], list(KEYS))
     stored = spark.read.schema(MONTHLY_SCHEMA).parquet(monthly_path)
     # At most ``buckets`` small integers reach the driver.

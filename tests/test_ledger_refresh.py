@@ -54,3 +54,18 @@ def test_late_posting_replaces_churn_and_leaves_other_pairs(spark):
 
     again = ledger_refresh.merge_payments(spark, folder, late, users, "second", buckets=16)
     assert _rows(again) == _rows(want)
+
+
+def test_bucket_count_is_fixed_by_the_store(spark):
+    users = spark.createDataFrame([("u1", "en", False, 30, None)], GAME_USERS)
+    pay = _payments(spark, [("u1", "g", "2025-01-05", "10.00")])
+    folder = tempfile.mkdtemp(prefix="ledger-store-")
+    ledger_refresh.merge_payments(spark, folder, pay, users, "first", buckets=8)
+    assert ledger_refresh.store_buckets(spark, folder) == 8
+    ledger_refresh.merge_payments(spark, folder, pay, users, "first")
+    try:
+        ledger_refresh.merge_payments(spark, folder, pay, users, "first", buckets=4)
+    except ValueError:
+        pass
+    else:
+        raise AssertionError("a different bucket count was accepted")
