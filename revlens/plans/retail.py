@@ -21,6 +21,8 @@ Scale notes:
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -328,13 +330,62 @@ def largest_transactions(tx: DataFrame, k: int = 15) -> DataFrame:
     return tx.orderBy(F.col("tot_sales").desc_nulls_last()).limit(k)
 
 
-def sales_by_segment(tx: DataFrame, dims: list[str] | None = None) -> DataFrame:
-    """Sales per value of each segment dimension, from one scan of ``tx``.
+# Per-key totals.  A ranking needs, per value of one key, the number of lines
+# and the exact sales sum.  Alone, a ranking aggregates ``tx`` itself; the
+# sales report computes the totals of every key in one grouping-sets pass
+# (``report_totals``) and hands each ranking its slice (``per_key``).
+PerKey = Callable[[str], DataFrame]
+REPORT_KEYS = ["prod_name", CARD, "store_nbr", "sale_date", "premium_customer", "lifestage"]
 
-    Each line is expanded to one (dimension, value) pair per dimension before
-    the partial aggregation, so the table is read once for all dimensions.
+
+def key_totals(tx: DataFrame, key: str) -> DataFrame:
+    """Per value of ``key``: ``lines`` and ``exact_sales`` (decimal)."""
+    return tx.groupBy(key).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.col("tot_sales").cast(EXACT_SALES)).alias("exact_sales")
+    )
+
+
+def report_totals(tx: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """The totals of every key from one scan and one shuffle of ``tx`` (grouping sets), stored once.
+
+    One row per value of each key (products, cards, stores, days, segment
+    values), far fewer than the lines; ``_g_<key>`` is 0 on the rows of that key.
+    """
+    keys = keys or REPORT_KEYS
+    cube = tx.groupingSets([[k] for k in keys], *keys).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col("tot_sales").cast(EXACT_SALES)).alias("exact_sales"),
+        *[F.grouping(k).alias(f"_g_{k}") for k in keys],
+    )
+    return materialize(cube)
+
+
+def slice_totals(totals: DataFrame) -> PerKey:
+    """The per-key view of ``report_totals``."""
+    return lambda key: totals.where(F.col(f"_g_{key}") == 0).select(key, "lines", "exact_sales")
+
+
+def _per_key(tx: DataFrame, per_key: PerKey | None) -> PerKey:
+    return per_key or (lambda key: key_totals(tx, key))
+
+
+def _sales() -> Column:
+    return F.col("exact_sales").cast("double").alias("sales")
+
+
+def sales_by_segment(tx: DataFrame, dims: list[str] | None = None, per_key: PerKey | None = None) -> DataFrame:
+    """Sales per value of each segment dimension.
+
+    Alone it reads ``tx`` once for all dimensions: each line is expanded to one
+    (dimension, value) pair per dimension before the partial aggregation.
     """
     dims = dims or SEGMENTS
+    if per_key is not None:
+        parts = [
+            per_key(d).select(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value"), _sales())
+            for d in dims
+        ]
+        return reduce(DataFrame.unionByName, parts)
     pairs = tx.select(
         F.inline(
             F.array(
@@ -348,9 +399,9 @@ def sales_by_segment(tx: DataFrame, dims: list[str] | None = None) -> DataFrame:
     return pairs.groupBy("dimension", "value").agg(sales_sum("sales").alias("sales"))
 
 
-def top_products_by_frequency(tx: DataFrame, k: int = 15) -> DataFrame:
+def top_products_by_frequency(tx: DataFrame, k: int = 15, per_key: PerKey | None = None) -> DataFrame:
     """The ``k`` products on the most sales lines (lines, not packs)."""
-    counts = tx.groupBy("prod_name").agg(F.count(F.lit(1)).alias("transactions"))
+    counts = _per_key(tx, per_key)("prod_name").select("prod_name", F.col("lines").alias("transactions"))
     return counts.orderBy(F.col("transactions").desc(), F.col("prod_name").asc()).limit(k)
 
 
@@ -363,10 +414,10 @@ def _top_with_position(df: DataFrame, k: int, order: list[Column]) -> DataFrame:
     return top.withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 
-def product_sales_rank(tx: DataFrame, k: int = 15) -> DataFrame:
+def product_sales_rank(tx: DataFrame, k: int = 15, per_key: PerKey | None = None) -> DataFrame:
     """The best and the worst ``k`` products by total sales, with positions."""
     # One row per product, stored once for both rankings.
-    per_product = materialize(tx.groupBy("prod_name").agg(sales_sum().alias("sales")))
+    per_product = materialize(_per_key(tx, per_key)("prod_name").select("prod_name", _sales()))
     best = _top_with_position(per_product, k, [F.col("sales").desc(), F.col("prod_name").asc()])
     worst = _top_with_position(per_product, k, [F.col("sales").asc(), F.col("prod_name").asc()])
     out = best.select(F.lit("best").alias("ranking"), "position", "prod_name", "sales").unionByName(
@@ -375,9 +426,9 @@ def product_sales_rank(tx: DataFrame, k: int = 15) -> DataFrame:
     return out.select("ranking", F.col("position").cast("int").alias("position"), "prod_name", "sales")
 
 
-def top_customers(tx: DataFrame, k: int = 10) -> DataFrame:
+def top_customers(tx: DataFrame, k: int = 10, per_key: PerKey | None = None) -> DataFrame:
     """The ``k`` loyalty cards with the highest total sales."""
-    per_card = tx.groupBy(CARD).agg(sales_sum().alias("sales"))
+    per_card = _per_key(tx, per_key)(CARD).select(CARD, _sales())
     return per_card.orderBy(F.col("sales").desc(), F.col(CARD).asc()).limit(k)
 
 
@@ -386,13 +437,13 @@ def customer_transactions(tx: DataFrame, card: int) -> DataFrame:
     return tx.where(F.col(CARD) == F.lit(card))
 
 
-def store_sales_rank(tx: DataFrame, k: int | None = None) -> DataFrame:
+def store_sales_rank(tx: DataFrame, k: int | None = None, per_key: PerKey | None = None) -> DataFrame:
     """Every store with its sales, rank from the top and rank from the bottom.
 
     Ties in sales go to the lower store number in both directions.  With
     ``k`` only the best and worst ``k`` stores are kept.
     """
-    per_store = tx.groupBy("store_nbr").agg(sales_sum().alias("sales"))
+    per_store = _per_key(tx, per_key)("store_nbr").select("store_nbr", _sales())
     high = with_global_order(per_store, [F.col("sales").desc(), F.col("store_nbr").asc()], position="rank")
     both = with_global_order(high, [F.col("sales").asc(), F.col("store_nbr").asc()], position="rank_low")
     out = both.select(
@@ -403,14 +454,17 @@ def store_sales_rank(tx: DataFrame, k: int | None = None) -> DataFrame:
     return out
 
 
-def daily_sales(tx: DataFrame) -> DataFrame:
+def daily_sales(tx: DataFrame, per_key: PerKey | None = None) -> DataFrame:
     """Total sales per calendar day that has sales."""
-    return tx.groupBy("sale_date").agg(sales_sum().alias("sales"))
+    return _per_key(tx, per_key)("sale_date").select("sale_date", _sales())
 
 
-def monthly_seasonality(tx: DataFrame) -> DataFrame:
-    """Total sales per month of the year, pooled across years."""
-    return tx.groupBy(F.month("sale_date").alias("month")).agg(sales_sum().alias("sales"))
+def monthly_seasonality(tx: DataFrame, per_key: PerKey | None = None) -> DataFrame:
+    """Total sales per month of the year, pooled across years (summed from the exact daily totals)."""
+    days = _per_key(tx, per_key)("sale_date")
+    return days.groupBy(F.month("sale_date").alias("month")).agg(
+        F.sum("exact_sales").cast("double").alias("sales")
+    )
 
 
 # ---------------------------------------------------------------------------
@@ -463,11 +517,27 @@ RANKINGS = [
 
 
 def sales_report(spark: SparkSession, txns: DataFrame, customers: DataFrame, folder: str) -> DataFrame:
-    """Prepare ``tx`` once, write every ranking table below ``folder``; rows written per table."""
+    """Prepare ``tx`` once, write every ranking table below ``folder``; rows written per table.
+
+    The rankings read one stored table of per-key totals (one grouping-sets
+    pass over ``tx``) instead of each scanning and shuffling ``tx``; only the
+    largest lines are read from ``tx`` itself.
+    """
     tx = write_prepared_transactions(spark, txns, customers, folder)
-    # Every ranking reads the stored tx; they are written as concurrent jobs.
-    write_tables([(lambda b=build: b(tx), f"{folder}/{name}") for name, build in RANKINGS])
-    written = [(name, spark.read.parquet(f"{folder}/{name}").count()) for name, _ in RANKINGS]
+    per_key = slice_totals(report_totals(tx))
+    builds = [
+        ("largest_transactions", lambda: largest_transactions(tx)),
+        ("sales_by_segment", lambda: sales_by_segment(tx, per_key=per_key)),
+        ("top_products_by_frequency", lambda: top_products_by_frequency(tx, per_key=per_key)),
+        ("product_sales_rank", lambda: product_sales_rank(tx, per_key=per_key)),
+        ("top_customers", lambda: top_customers(tx, per_key=per_key)),
+        ("store_sales_rank", lambda: store_sales_rank(tx, per_key=per_key)),
+        ("daily_sales", lambda: daily_sales(tx, per_key=per_key)),
+        ("monthly_seasonality", lambda: monthly_seasonality(tx, per_key=per_key)),
+    ]
+    # The tables are independent; they are written as concurrent jobs.
+    write_tables([(build, f"{folder}/{name}") for name, build in builds])
+    written = [(name, spark.read.parquet(f"{folder}/{name}").count()) for name, _ in builds]
     # One small row per written table.
     return spark.createDataFrame(written, "output string, rows bigint")
 

@@ -1,5 +1,7 @@
 """Retail preparation, profiling and rankings against independent DuckDB SQL and worked cases."""
 
+import tempfile
+
 import pytest
 
 from revlens.plans import retail
@@ -113,3 +115,18 @@ def test_exact_quartiles_interpolate(spark):
     df = spark.createDataFrame([(1,), (2,), (3,), (4,), (None,)], "a long")
     got = retail.exact_quartiles(df, ["a"]).collect()[0]
     assert (got["p25"], got["p50"], got["p75"]) == (1.75, 2.5, 3.25)
+
+
+def test_report_tables_equal_standalone_rankings(spark):
+    base = data_dir("odd")
+    folder = tempfile.mkdtemp(prefix="retail-report-")
+    txns, customers = retail._inputs(spark, base)
+    retail.sales_report(spark, txns, customers, folder)
+    tx = retail.prepare_transactions(txns, customers)
+    for name, build in retail.RANKINGS:
+        stored = rows_of_spark(spark.read.parquet(f"{folder}/{name}"))
+        alone = rows_of_spark(build(tx))
+        if name == "largest_transactions":
+            assert sorted(r[8] for r in stored) == sorted(r[8] for r in alone)
+        else:
+            assert_same_rows(stored, alone, tol=1e-6)
