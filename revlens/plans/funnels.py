@@ -6,14 +6,16 @@ ids repeat across users, so the pair, never the id alone, identifies it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from revlens.functions import first_match, first_param, param_value, ratio, session_id
 from revlens.operators.scalars import attach_totals
 from revlens.operators.tables import materialize
 from revlens.plans.clickstream import PURCHASE, event_day, in_shards, is_event
+from revlens.session import shared_dir
 from revlens.sources import read_table
 
 # Default funnel steps, in order.
@@ -51,16 +53,17 @@ def closed_funnel(ev: DataFrame, steps: tuple[str, ...] = FUNNEL_STEPS, item: st
     event at or after the user's step j-1.  Each step is a join of that step's
     events with one row per user still in the funnel, followed by a grouped
     minimum; the per-user table is checkpointed so later steps do not recompute
-    earlier ones.
+    earlier ones, and all step counts are read from those tables in one job.
     """
     rows = in_shards(ev, start, end).where(F.col("user_pseudo_id").isNotNull())
     if item is not None:
         rows = rows.where(F.exists("items", lambda i: i["item_name"] == F.lit(item)))
     rows = rows.where(F.col("event_name").isin(*steps)).select("user_pseudo_id", "event_name", "event_timestamp")
+    shared_dir(ev.sparkSession)
     reached = (
         rows.where(is_event(steps[0])).groupBy("user_pseudo_id").agg(F.min("event_timestamp").alias("t"))
     ).checkpoint()
-    counts = [reached.count()]
+    levels = [reached]
     for step in steps[1:]:
         nxt = rows.where(is_event(step)).join(reached, "user_pseudo_id")
         reached = (
@@ -68,14 +71,21 @@ def closed_funnel(ev: DataFrame, steps: tuple[str, ...] = FUNNEL_STEPS, item: st
             .groupBy("user_pseudo_id")
             .agg(F.min("event_timestamp").alias("t"))
         ).checkpoint()
-        counts.append(reached.count())
-    spark = ev.sparkSession
-    schema = T.StructType(
-        [T.StructField("step_number", T.IntegerType()), T.StructField("step", T.StringType()),
-         T.StructField("users", T.LongType())]
+        levels.append(reached)
+    # Every step's count comes from its stored table, all in one job.
+    counts = reduce(
+        DataFrame.unionByName,
+        [
+            level.agg(F.count(F.lit(1)).alias("users")).select(
+                F.lit(i + 1).cast("int").alias("step_number"), F.lit(step).alias("step"), "users"
+            )
+            for i, (level, step) in enumerate(zip(levels, steps))
+        ],
+    )
+    first = levels[0].agg(F.count(F.lit(1)).alias("_first"))
+    return attach_totals(counts, first).select(
+        "step_number", "step", "users", F.round(ratio(F.col("users"), F.col("_first"), 100.0), 2).alias("rate")
     )
-    table = spark.createDataFrame([(i + 1, s, n) for i, (s, n) in enumerate(zip(steps, counts))], schema)
-    return table.withColumn("rate", F.round(ratio(F.col("users"), F.lit(counts[0]), 100.0), 2))
 
 
 def channel_buyers(ev: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
