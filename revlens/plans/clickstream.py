@@ -268,10 +268,18 @@ def country_summary(ev: DataFrame, dim: str = "geo.country", name: str = "countr
     )
 
 
-def user_purchases(ev: DataFrame, user: str, k: int = 20) -> DataFrame:
-    """One user's latest ``k`` purchase events, all columns."""
-    rows = ev.where((F.col("user_pseudo_id") == F.lit(user)) & is_event(PURCHASE))
-    return rows.orderBy(F.col("event_timestamp").desc()).limit(k)
+def user_purchases(ev: DataFrame, user: str | DataFrame, k: int = 20) -> DataFrame:
+    """One user's latest ``k`` purchase events, all columns.
+
+    ``user`` is an id, or a one-row DataFrame holding it in ``user_pseudo_id``
+    (such as a top-1 report), which is semi-joined instead of collected.
+    """
+    rows = ev.where(is_event(PURCHASE))
+    if isinstance(user, DataFrame):
+        rows = rows.join(user.select("user_pseudo_id"), "user_pseudo_id", "left_semi")
+    else:
+        rows = rows.where(F.col("user_pseudo_id") == F.lit(user))
+    return rows.orderBy(F.col("event_timestamp").desc()).limit(k).select(*ev.columns)
 
 
 def user_event_counts(ev: DataFrame, names: tuple[str, str] = ("page_view", "session_start"),
@@ -442,9 +450,7 @@ def run_country_summary(spark, base_dir):
 def run_user_purchases(spark, base_dir):
     """The latest purchases of the top buyer by revenue."""
     ev = _ev(spark, base_dir)
-    top = top_users_by_revenue(ev, k=1).collect()
-    user = top[0]["user_pseudo_id"] if top else ""
-    return user_purchases(ev, user)
+    return user_purchases(ev, top_users_by_revenue(ev, k=1))
 
 
 def run_user_event_counts(spark, base_dir):

@@ -432,8 +432,15 @@ def top_customers(tx: DataFrame, k: int = 10, per_key: PerKey | None = None) ->
     return per_card.orderBy(F.col("sales").desc(), F.col(CARD).asc()).limit(k)
 
 
-def customer_transactions(tx: DataFrame, card: int) -> DataFrame:
-    """All lines of one loyalty card; the filter reaches the Parquet scan."""
+def customer_transactions(tx: DataFrame, card: int | DataFrame) -> DataFrame:
+    """All lines of one loyalty card.
+
+    ``card`` is a card number (the filter reaches the Parquet scan), or a
+    one-row DataFrame holding it in ``lylty_card_nbr`` (such as a top-1
+    report), which is semi-joined instead of collected.
+    """
+    if isinstance(card, DataFrame):
+        return tx.join(card.select(CARD), CARD, "left_semi").select(*tx.columns)
     return tx.where(F.col(CARD) == F.lit(card))
 
 
@@ -575,10 +582,9 @@ def run_top_customers(spark, base_dir):
 
 
 def run_customer_transactions(spark, base_dir):
-    """All lines of the card with the highest sales."""
+    """All lines of the card with the highest sales (a semi-join with the one-row top card)."""
     tx = _tx(spark, base_dir)
-    top = top_customers(tx, k=1).collect()
-    return customer_transactions(tx, top[0][CARD] if top else -1)
+    return customer_transactions(tx, top_customers(tx, k=1))
 
 
 def run_store_sales_rank(spark, base_dir):
