@@ -9,12 +9,13 @@ distributed.
 
 Sub-packages:
 
-* ``sources``   declared schemas, table readers and the resumable clickstream
-  ingest job.
+* ``sources``   declared schemas, Parquet and delimited-text readers and the
+  resumable clickstream ingest job.
 * ``functions`` column expressions that differ from Spark defaults (Sunday
   weeks, first-match parameter lookup, percent decoding, ...).
 * ``operators`` reusable distributed building blocks (global order without a
-  single partition, medians, checked broadcasts, idempotent writes).
+  single partition, exact medians, whole-table totals as scalar subqueries,
+  chunked row repetition, clustered, concurrent and stored writes).
 * ``plans``     the analyses themselves, one module per domain, each with a
   ``run_<name>(spark, base_dir)`` job that reads the tables it needs.
 * ``streaming`` the incremental daily clickstream counts.
