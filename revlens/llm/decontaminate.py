@@ -37,28 +37,12 @@ def _each_block(column: pa.Array):
         yield W.word_hashes(data[part[0] : part[-1]], part - part[0], W.SYMBOLS)
 
 
-class _Lookup:
-    """Positions of 64-bit keys in a sorted array; a small table of their lower bits turns most others away."""
-
-    def __init__(self, keys: np.ndarray):
-        self.keys = keys
-        self.seen = np.zeros(1 << 20, bool)
-        self.seen[keys & np.uint64((1 << 20) - 1)] = True
-
-    def find(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Indexes of the values that are keys, and which key each is."""
-        maybe = np.flatnonzero(self.seen[values & np.uint64((1 << 20) - 1)])
-        at = np.minimum(np.searchsorted(self.keys, values[maybe]), max(len(self.keys) - 1, 0))
-        true = self.keys[at] == values[maybe] if len(self.keys) else np.zeros(0, bool)
-        return maybe[true], at[true]
-
-
 def _corpus_counts(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     """How often each word of ``vocabulary`` (sorted) stands in the documents."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches):
-        lookup = _Lookup(shared.value)
+        lookup = W.Lookup(shared.value)
         total = np.zeros(len(lookup.keys), np.int64)
         for batch in batches:
             for words, _ in _each_block(batch.column(0)):
@@ -101,7 +85,7 @@ class _Windows:
         self.keys, self.keys_at = np.unique(rarest[order], return_index=True)
         self.keys_at = np.append(self.keys_at, len(order))
 
-    def spans(self, lookup: _Lookup, words: np.ndarray, begins: np.ndarray):
+    def spans(self, lookup: W.Lookup, words: np.ndarray, begins: np.ndarray):
         """(document, first word, word after the last, window) of every occurrence."""
         position, key = lookup.find(words)
         each = self.keys_at[key + 1] - self.keys_at[key]
@@ -138,7 +122,7 @@ def _scan(windows: _Windows, names: np.ndarray, spark: SparkSession):
 
     def start():
         windows, names = shared.value
-        lookup = _Lookup(windows.keys)
+        lookup = W.Lookup(windows.keys)
         nothing = np.zeros(0, np.int64)
 
         def compute(texts: pa.Array, spans: pa.Array, items: pa.Array) -> list[pa.Array]:

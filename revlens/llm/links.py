@@ -36,10 +36,10 @@ def components(links: DataFrame) -> DataFrame:
     links to oneself and links with a null end change nothing.
     """
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before = None
     while True:
         links = materialize(_towards_minimum(links))
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
+        # Done when every node but the smallest ones has one link, and to a smallest one.
+        ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up")), F.struct(F.col("b").alias("node"), F.lit(None).cast("int").alias("up")))).alias("e"))
+        uses = ends.groupBy("e.node").agg(F.count("e.up").alias("up"), F.count("*").alias("n"))
+        if uses.where("up > 1 OR (up = 1 AND n > 1)").isEmpty():
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before = now

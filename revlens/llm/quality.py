@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
 from revlens.llm import words as W
 from revlens.session import prepare
@@ -28,7 +28,7 @@ from revlens.session import prepare
 GRADES = 3
 FEATURES = 1 << 20
 #: Rated documents of each grade used for fitting.
-SAMPLE = 4000
+SAMPLE = 2000
 
 
 @dataclass
@@ -112,20 +112,20 @@ def train(docs: DataFrame, ratings: DataFrame, sample: int = SAMPLE) -> Model:
     for grade in range(GRADES):
         some = rated.where(F.col("grade") == grade).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
         chosen = some if chosen is None else chosen.unionByName(some)
-    added = StructType([StructField("features", ArrayType(IntegerType()))])
+    added = StructType([StructField("features", BinaryType())])
 
     def compute(column: pa.Array) -> list[pa.Array]:
         doc, feature = _features(column)
         order = np.argsort(doc, kind="stable")
         doc, feature = doc[order], feature[order]
         at = np.searchsorted(doc, np.arange(len(column) + 1))
-        return [pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(feature.astype(np.int32)))]
+        return [pa.array([f.tobytes() for f in np.split(feature.astype(np.int32), at[1:-1])], pa.binary())]
 
     # At most GRADES * sample rows of two numbers.
     texts = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
     rows = W.add_columns(texts, ["text"], ["doc_id", "grade"], added, lambda: compute).collect()
-    rows.sort(key=lambda r: (r.doc_id, r.grade, len(r.features)))
-    features, grades = [np.array(r.features, np.int64) for r in rows], np.array([r.grade for r in rows], np.int64)
+    rows.sort(key=lambda r: (r.doc_id, r.grade, r.features))
+    features, grades = [np.frombuffer(r.features, np.int32) for r in rows], np.array([r.grade for r in rows], np.int64)
     return fit(features, grades, prior / max(prior.sum(), 1))
 
 
