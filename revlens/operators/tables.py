@@ -89,6 +89,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def apart(df: DataFrame) -> DataFrame:
+    """``df`` without its partitioning, so that a join on its grouping key can split hot keys.
+
+    A table grouped by the join key is already partitioned by it; Spark then sends
+    only the other side there, one task for each key, and cannot split a hot one.
+    Spreading the grouped table first (it has one row per key) makes the join
+    shuffle both sides itself, and adaptive execution splits what is skewed.
+    """
+    return df.hint("rebalance")
+
+
 def write_tables(builds: Sequence[tuple[Callable[[], DataFrame], str]], parallel: int = 4) -> None:
     """Build and write several independent tables as concurrent Spark jobs.
 
