@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators.tables import materialize
+from revlens.operators.tables import apart, materialize
 from revlens.session import prepare
 
 #: (verdict, host, beginning of the path)
@@ -73,7 +73,7 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, roun
         links.select(F.lit("distrust").alias("kind"), F.col("to_host").alias("host"), F.col("from_host").alias("next"), "n")
     )
     out = steps.groupBy("kind", "host").agg(F.sum("n").alias("out"))
-    steps = materialize(steps.join(out, ["kind", "host"]).select("kind", "host", "next", (F.col("n") / F.col("out")).alias("share")))
+    steps = materialize(steps.join(apart(out), ["kind", "host"]).select("kind", "host", "next", (F.col("n") / F.col("out")).alias("share")))
     total = seeds.groupBy("kind").agg(F.sum("weight").alias("total"))
     seeds = materialize(seeds.join(total, "kind").select("kind", "host", (F.col("weight") / F.col("total")).alias("score")))
     scores = seeds
@@ -111,7 +111,7 @@ def judge_urls(
     )
     own = F.array_max(F.filter("rules", lambda r: F.col("path").startswith(r["start"])))
     # A host's rules are at most one for each domain above it and path: a short list beside each page.
-    ruled = materialize(parsed.drop("links").join(fitting, "host", "left").withColumn("own", own).drop("rules"))
+    ruled = materialize(parsed.drop("links").join(apart(fitting), "host", "left").withColumn("own", own).drop("rules"))
     seeds = ruled.where("own IS NOT NULL").groupBy(
         F.when(F.col("own.decision") == "allow", "trust").otherwise("distrust").alias("kind"), "host"
     ).agg(F.count("*").cast("double").alias("weight"))
@@ -119,7 +119,7 @@ def judge_urls(
     per_host = scores.groupBy("host").agg(
         *(F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind) for kind in ("trust", "distrust"))
     )
-    found = ruled.join(per_host, "host", "left").fillna(0.0, ["trust", "distrust"])
+    found = ruled.join(apart(per_host), "host", "left").fillna(0.0, ["trust", "distrust"])
     by_host = F.when(F.col("distrust") > F.col("trust") * margin, "block").otherwise("allow")
     return found.select(
         "page_id", "host", "path", F.col("own.rule").alias("rule"), F.coalesce("own.decision", by_host).alias("verdict"), "trust", "distrust"

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from revlens.llm import words as W
-from revlens.operators.tables import materialize
+from revlens.operators.tables import apart, materialize
 from revlens.session import prepare
 
 VOCABULARY = 65_000
@@ -278,7 +278,7 @@ def score(docs: DataFrame, model: Model, keep: tuple[str, ...] = ("doc_id",), bo
     def share(name: str) -> Column:
         return F.coalesce(F.col(name) / F.col("copies"), F.lit(0.0))
 
-    return firsts.drop("pairs", "rare").join(sums, "text_key", "left").select(
+    return firsts.drop("pairs", "rare").join(apart(sums), "text_key", "left").select(
         *keep, "n_tokens", (F.col("n_known") + F.round(share("found_words")).cast("long")).alias("n_known"),
         (F.col("base_score") + share("word_gain")).alias("base_score"), (F.col("score") + share("gain")).alias("score"),
     )

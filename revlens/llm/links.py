@@ -13,17 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.operators.tables import materialize
+from revlens.operators.tables import apart, materialize
 
 
 def _towards_minimum(links: DataFrame) -> DataFrame:
     """Links (a, b), a > b, after both steps."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     lowest = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
-    handed = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+    handed = both.join(apart(lowest), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
     lowest = handed.groupBy("a").agg(F.min("b").alias("low"))
     return (
-        handed.join(lowest, "a")
+        handed.join(apart(lowest), "a")
         .select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b"))
         .distinct()
     )

@@ -26,7 +26,7 @@ from pyspark.sql.types import ArrayType, BooleanType, LongType, StructField, Str
 
 from revlens.llm import words as W
 from revlens.llm.links import components
-from revlens.operators.tables import materialize
+from revlens.operators.tables import apart, materialize
 from revlens.session import prepare
 
 BINS, ROWS = 128, 4
@@ -118,7 +118,7 @@ def near_duplicates(
     )
     members = nodes.select("node", F.explode(F.array_distinct("buckets")).alias("bucket"))
     crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = materialize(members.join(crowded, "bucket"))
+    members = materialize(members.join(apart(crowded), "bucket"))
 
     wanted = nodes.join(members.select("node").distinct(), "node").select("node", "example.*")
     texts = materialize(
@@ -131,9 +131,9 @@ def near_duplicates(
 
     resolved = nodes.select("node", "lowest").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = resolved.groupBy("component").agg(F.min("lowest").alias("component_id"))
-    named = resolved.join(names, "component").select("node", "component_id")
+    named = resolved.join(apart(names), "component").select("node", "component_id")
     return (
-        prints.join(named, "node", "left")
+        prints.join(apart(named), "node", "left")
         .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
         .withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(False)))
     )
@@ -157,7 +157,7 @@ def _linked(members: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
             .where("low < high")
         )
         pairs = (
-            placed.join(centres, "bucket").where("component <> centre.c")
+            placed.join(apart(centres), "bucket").where("component <> centre.c")
             .select(F.greatest("node", "centre.n").alias("a"), F.least("node", "centre.n").alias("b")).distinct()
         )
         if tested is not None:

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from revlens.llm import words as W
-from revlens.operators.tables import materialize
+from revlens.operators.tables import apart, materialize
 from revlens.session import prepare
 
 #: Dictionary entries of a group sorted in one task; larger groups are spread over tasks.
@@ -179,7 +179,7 @@ def _spread_groups(entries: DataFrame, length: int) -> DataFrame:
     hashed = W.add_columns(entries, ["bytes"], ["phrase"], added, lambda: compute)
     strings = materialize(hashed.select("phrase", F.posexplode("strings").alias("start", "string")))
     repeated = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
-    return strings.join(repeated, "string").groupBy("phrase").agg(F.collect_list(F.col("start").cast("long")).alias("starts"))
+    return strings.join(apart(repeated), "string").groupBy("phrase").agg(F.collect_list(F.col("start").cast("long")).alias("starts"))
 
 
 def _cut(length: int):
@@ -219,7 +219,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
     docs = docs.withColumn("text_key", F.xxhash64("text"))
     phrases = _phrases(docs.where(F.octet_length("text") >= length), length)
     shared = phrases.groupBy("context").agg(F.count("*").alias("n")).where("n > 1").select("context")
-    near = materialize(phrases.join(shared, "context"))
+    near = materialize(phrases.join(apart(shared), "context"))
 
     counted = near.groupBy("context", "phrase").agg(F.count("*").alias("n"), F.min(F.struct("text_key", "nth")).alias("example"))
     counted = materialize(counted.withColumn("whole", F.col("n") > 1))
@@ -241,7 +241,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
         )
     )
     added = StructType([StructField("n_bytes", LongType()), StructField("spans", ArrayType(LongType())), StructField("kept", BinaryType())])
-    cut = W.add_columns(docs.join(marks, "text_key", "left"), ["text", "whole", "some"], ["id"], added, _cut(length))
+    cut = W.add_columns(docs.join(apart(marks), "text_key", "left"), ["text", "whole", "some"], ["id"], added, _cut(length))
     return cut.withColumnRenamed("id", id_col)
 
 

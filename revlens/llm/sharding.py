@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators.ordered import with_global_order
-from revlens.operators.tables import materialize
+from revlens.operators.tables import apart, materialize
 from revlens.session import prepare
 
 SHARDS = 24
@@ -38,7 +38,7 @@ def _propagate(linked: DataFrame, shards: int, capacity: int, rounds: int) -> Da
         )
         here = F.element_at(F.filter("places", lambda p: p["shard"] == F.col("shard")), 1)["n"]
         better = F.filter("places", lambda p: (F.get(F.col("room"), p["shard"]) > 0) & (p["shard"] != F.col("shard")))
-        wishes = linked.join(places, "group").withColumn("room", room).withColumn("here", here)
+        wishes = linked.join(apart(places), "group").withColumn("room", room).withColumn("here", here)
         wishes = wishes.withColumn("best", F.array_max(better))
         # Equal counts move towards the higher shard only, so two halves never swap places for ever.
         gains = (F.col("best.n") > F.col("here")) | ((F.col("best.n") == F.col("here")) & (F.col("best.shard") > F.col("shard")))
@@ -75,7 +75,7 @@ def assign_shards(
     quota = [low + (s < more) for s in range(shards)]
 
     shared = rows.groupBy("group").agg(F.count("*").alias("n")).where("n > 1").select("group")
-    linked = rows.join(shared, "group").select("row", "group", F.floor(_draw("row") * shards).cast("int").alias("shard"))
+    linked = rows.join(apart(shared), "group").select("row", "group", F.floor(_draw("row") * shards).cast("int").alias("shard"))
     linked = with_global_order(_propagate(materialize(linked), shards, low, rounds), ["shard", "group", "row"])
     linked = materialize(linked)
     counts = {r["shard"]: r["n"] for r in linked.groupBy("shard").agg(F.count("*").alias("n")).collect()}  # a row a shard

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from revlens.llm import words as W
 from revlens.llm.links import components
-from revlens.operators.tables import materialize
+from revlens.operators.tables import apart, materialize
 from revlens.session import prepare
 
 #: Distinct vectors in a shard at most on average, and the fewest shards.
@@ -260,7 +260,7 @@ def near_duplicate_vectors(
         "node", "component_id", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     )
     return (
-        rows.drop("vector").join(resolved, "node", "left")
+        rows.drop("vector").join(apart(resolved), "node", "left")
         .select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "id").cast("long").alias("component_id"))
         .withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(False)))
     )
