@@ -107,26 +107,23 @@ def near_duplicates(
     """
     prepare(docs.sparkSession)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    docs = docs.withColumn("row_key", F.xxhash64("id", "text"))
     added = StructType(
         [StructField("n_shingles", LongType()), StructField("node", LongType()), StructField("buckets", ArrayType(LongType()))]
     )
-    prints = materialize(
-        W.add_columns(docs.withColumn("text_key", F.xxhash64("text")), ["text"], ["id", "text_key"], added, _fingerprints(size))
-    )
+    prints = materialize(W.add_columns(docs, ["text"], ["id", "row_key"], added, _fingerprints(size)))
     nodes = prints.where("node IS NOT NULL").groupBy("node").agg(
-        F.min("id").alias("lowest"), F.min(F.struct("id", "text_key")).alias("example"), F.first("buckets").alias("buckets")
+        F.min("id").alias("lowest"), F.min("row_key").alias("row_key"), F.first("buckets").alias("buckets")
     )
     members = nodes.select("node", F.explode(F.array_distinct("buckets")).alias("bucket"))
     crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = materialize(members.join(apart(crowded), "bucket"))
 
-    wanted = nodes.join(members.select("node").distinct(), "node").select("node", "example.*")
-    texts = materialize(
-        docs.withColumn("text_key", F.xxhash64("text")).alias("d")
-        .join(wanted.alias("w"), F.col("d.id").eqNullSafe(F.col("w.id")) & (F.col("d.text_key") == F.col("w.text_key")))
-        .select("node", "text")
-        .dropDuplicates(["node"])
-    )
+    wanted = nodes.join(members.select("node").distinct(), "node").select("node", "row_key")
+    texts = docs.join(wanted, "row_key").dropDuplicates(["row_key"]).select("node", "text")
+    # Stored by node, so that no turn below has to shuffle texts to find them.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = materialize(texts.repartition(parts, "node"))
     groups = _linked(members, texts, size, percent)
 
     resolved = nodes.select("node", "lowest").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -158,14 +155,14 @@ def _linked(members: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
         )
         pairs = (
             placed.join(apart(centres), "bucket").where("component <> centre.c")
-            .select(F.greatest("node", "centre.n").alias("a"), F.least("node", "centre.n").alias("b")).distinct()
+            .select(F.col("node").alias("a"), F.col("centre.n").alias("b")).distinct()
         )
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = materialize(pairs)
-        both = (
-            pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
-            .join(texts.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
+        centres = texts.join(pairs.select(F.col("b").alias("node")).distinct(), "node")
+        both = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("left")), "a").join(
+            apart(centres.select(F.col("node").alias("b"), F.col("text").alias("right"))), "b"
         )
         judged = W.add_columns(both, ["left", "right"], ["a", "b"], alike, _alike(size, percent))
         new = materialize(judged.where("alike").select("a", "b"))
