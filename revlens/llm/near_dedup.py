@@ -17,6 +17,7 @@ another centre in the next turn, until a turn finds no new link.
 from __future__ import annotations
 
 from itertools import count
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -121,10 +122,12 @@ def near_duplicates(
 
     wanted = nodes.join(members.select("node").distinct(), "node").select("node", "row_key")
     texts = docs.join(wanted, "row_key").dropDuplicates(["row_key"]).select("node", "text")
-    # Stored by node, so that no turn below has to shuffle texts to find them.
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = materialize(texts.repartition(parts, "node"))
-    groups = _linked(members, texts, size, percent)
+    # Bucketed by node, so that no turn below has to shuffle texts to find them.
+    spark = docs.sparkSession
+    table, parts = f"candidate_texts_{uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    texts.repartition(parts, "node").write.bucketBy(parts, "node").saveAsTable(table)
+    groups = _linked(members, spark.table(table), size, percent)
+    spark.sql(f"DROP TABLE {table}")
 
     resolved = nodes.select("node", "lowest").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = resolved.groupBy("component").agg(F.min("lowest").alias("component_id"))
@@ -143,8 +146,8 @@ def _linked(members: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     groups = members.sparkSession.createDataFrame([], "node long, component long")
     for turn in count():
         placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        # The first turn draws one order for all buckets, which gives the fewest distinct pairs; later ones differ by bucket.
-        order = F.xxhash64("node", F.lit(turn), *(["bucket"] if turn else []))
+        # The first turn draws one order for all buckets, which gives the fewest distinct pairs; later ones draw several.
+        order = F.xxhash64("node", F.lit(turn), F.pmod("bucket", F.lit(4 if turn else 1)))
         centres = (
             placed.groupBy("bucket")
             .agg(
