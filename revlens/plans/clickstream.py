@@ -26,7 +26,7 @@ from revlens.functions import (
 )
 from revlens.operators.ordered import with_global_order
 from revlens.operators.tables import materialize, publish
-from revlens.session import output_path
+from revlens.session import new_output_path
 from revlens.sources import read_table
 
 PURCHASE = "purchase"
@@ -324,7 +324,8 @@ def top_users_by_revenue(ev: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` buyers with the highest purchase revenue and their purchase counts."""
     rows = ev.where(is_event(PURCHASE) & F.col("user_pseudo_id").isNotNull())
     per_user = rows.groupBy("user_pseudo_id").agg(
-        F.sum("ecommerce.purchase_revenue").alias("revenue"), F.count(F.lit(1)).alias("purchases")
+        F.sum(F.col("ecommerce.purchase_revenue").cast("decimal(28,6)")).cast("double").alias("revenue"),
+        F.count(F.lit(1)).alias("purchases"),
     )
     return per_user.orderBy(F.col("revenue").desc_nulls_last(), F.col("user_pseudo_id").asc()).limit(k)
 
@@ -339,7 +340,7 @@ def event_extract(ev: DataFrame, names: tuple[str, ...] | None = None, start: st
     return rows.select(
         F.timestamp_micros("event_timestamp").alias("event_ts"),
         "user_pseudo_id",
-        F.to_date("event_date", "yyyyMMdd").alias("event_day"),
+        F.try_to_date("event_date", "yyyyMMdd").alias("event_day"),
         session_id().alias("session_id"),
         "event_name",
         F.col("geo.country").alias("country"),
@@ -481,4 +482,4 @@ def run_event_extract(spark, base_dir):
     """Write the extract partitioned by shard day for the reporting tool; returns the stored rows."""
     extract = event_extract(_ev(spark, base_dir))
     # The events arrive in daily shards, so each task writes one or two day folders without a shuffle.
-    return publish(extract, output_path(spark, "event_extract"), partition_by=["event_day"])
+    return publish(extract, new_output_path(spark, "event_extract"), partition_by=["event_day"])

@@ -24,13 +24,17 @@ def _buyer_rows(ev: DataFrame) -> DataFrame:
     return ev.where(is_event(PURCHASE) & F.col("user_pseudo_id").isNotNull())
 
 
-def rfm_features(ev: DataFrame, min_frequency: int = 2) -> DataFrame:
+def rfm_features(ev: DataFrame, min_frequency: int = 2, as_of: str | None = None) -> DataFrame:
     """Recency, frequency and monetary features per repeat buyer.
 
     "Today" is the latest UTC date of any event, so the features describe the
-    data as of its end rather than as of the day the job runs.
+    data as of its end rather than as of the day the job runs.  With ``as_of``
+    (a date as yyyy-MM-dd) it is that day, and later events are left out, which
+    gives the figures as they were then.
     """
-    as_of = ev.agg(F.max(event_day()).alias("as_of"))
+    if as_of is not None:
+        ev = ev.where(event_day() <= F.lit(as_of).cast("date"))
+    today = ev.agg(F.max(event_day()).alias("as_of")) if as_of is None else ev.agg(F.lit(as_of).cast("date").alias("as_of"))
     value = F.col("event_value_in_usd")
     per_user = _buyer_rows(ev).groupBy("user_pseudo_id").agg(
         F.count(value).alias("frequency"),
@@ -39,7 +43,7 @@ def rfm_features(ev: DataFrame, min_frequency: int = 2) -> DataFrame:
         F.round(F.avg(value), 1).alias("avg_value"),
         F.sum(value).alias("revenue"),
     ).where(F.col("frequency") >= min_frequency)
-    return attach_totals(per_user, as_of).select(
+    return attach_totals(per_user, today).select(
         "user_pseudo_id",
         "frequency",
         F.datediff("as_of", "_last").alias("days_since_last_purchase"),
@@ -104,7 +108,10 @@ def pareto_share(ev: DataFrame, fraction: float = 0.2) -> DataFrame:
     the ``k``-th; no row when ``k`` is 0.
     """
     buyers = materialize(
-        _buyer_rows(ev).groupBy("user_pseudo_id").agg(F.sum("ecommerce.purchase_revenue_in_usd").alias("revenue"))
+        _buyer_rows(ev).groupBy("user_pseudo_id").agg(
+            # Decimal sums do not depend on the order of rows, so equal buyers tie.
+            F.sum(F.col("ecommerce.purchase_revenue_in_usd").cast("decimal(28,6)")).alias("revenue")
+        )
     )
     stats = buyers.agg(F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("total")).withColumn(
         "k", F.round(F.col("n") * F.lit(fraction), 0).cast("long")
@@ -118,7 +125,7 @@ def pareto_share(ev: DataFrame, fraction: float = 0.2) -> DataFrame:
         F.sum(F.when(F.col("revenue") >= F.col("r"), F.col("revenue"))).alias("top_sum")
     )
     out = attach_totals(scalars, top).where(F.col("k") >= 1)
-    share = F.when(F.col("r").isNotNull(), F.round(ratio(F.coalesce("top_sum", F.lit(0.0)), F.col("total"), 100.0), 2))
+    share = F.when(F.col("r").isNotNull(), F.round(ratio(F.coalesce(F.col("top_sum").cast("double"), F.lit(0.0)), F.col("total").cast("double"), 100.0), 2))
     return out.select(share.alias("top_share"))
 
 

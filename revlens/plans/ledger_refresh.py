@@ -99,6 +99,11 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], ord
     )
 
 
+def _markers(spark: SparkSession, buckets: list[int]) -> DataFrame:
+    """One row without values for each bucket, so that a bucket left empty is still overwritten."""
+    return spark.createDataFrame([(b,) for b in buckets], "bucket int")
+
+
 def merge_payments(
     spark: SparkSession,
     folder: str,
@@ -115,23 +120,32 @@ def merge_payments(
     """
     monthly_path, ledger_path = f"{folder}/monthly", f"{folder}/ledger"
     buckets = store_buckets(spark, folder, buckets)
-    _overwrite_partitions(_monthly_sums(payments, buckets, batch_id), monthly_path, ["bucket", "batch"], list(KEYS))
+    sums = _monthly_sums(payments, buckets, batch_id)
+    try:
+        held = spark.read.schema(MONTHLY_SCHEMA).parquet(monthly_path).where(F.col("batch") == F.lit(batch_id))
+        before = [r[0] for r in held.select("bucket").distinct().collect()]  # at most ``buckets`` small integers
+    except AnalysisException:
+        before = []
+    # An empty row in each bucket that held the batch replaces what the batch no longer has there.
+    sums = sums.unionByName(_markers(spark, before).withColumn("batch", F.lit(batch_id)), allowMissingColumns=True)
+    _overwrite_partitions(sums, monthly_path, ["bucket", "batch"], list(KEYS))
     stored = spark.read.schema(MONTHLY_SCHEMA).parquet(monthly_path)
     # At most ``buckets`` small integers reach the driver.
     touched = [r[0] for r in stored.where(F.col("batch") == F.lit(batch_id)).select("bucket").distinct().collect()]
     if touched:
         history = (
-            stored.where(F.col("bucket").isin(touched))
+            stored.where(F.col("bucket").isin(touched) & F.col("revenue_amount").isNotNull())
             .groupBy(*KEYS, F.col("month").alias("payment_date"))
             .agg(F.sum("revenue_amount").alias("revenue_amount_usd"))
         )
         entries = movements(monthly_revenue_context(history, KEYS), KEYS)
         profile = users.select("user_id", *USER_ATTRIBUTES)
         ledger = entries.join(profile, "user_id", "left").select(*LEDGER_COLUMNS, pair_bucket(buckets).alias("bucket"))
+        ledger = ledger.unionByName(_markers(spark, touched), allowMissingColumns=True)
         _overwrite_partitions(ledger, ledger_path, ["bucket"], ["user_id", "game_name", "current_month"])
     return read_ledger(spark, folder)
 
 
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The stored ledger with the ledger's columns (the bucket folders are dropped)."""
-    return spark.read.parquet(f"{folder}/ledger").select(*LEDGER_COLUMNS)
+    return spark.read.parquet(f"{folder}/ledger").where("revenue_type IS NOT NULL").select(*LEDGER_COLUMNS)

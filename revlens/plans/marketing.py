@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions import first_match, param_value, percent_decode, ratio
 from revlens.operators.tables import publish
-from revlens.session import output_path
+from revlens.session import new_output_path
 from revlens.sources import read_table
 from revlens.sources.schemas import AD_MEASURES
 
@@ -155,7 +155,7 @@ def run_ad_performance(spark: SparkSession, base_dir: str) -> DataFrame:
         read_table(spark, base_dir, "fb_campaigns"),
         read_table(spark, base_dir, "google_ads_daily"),
     )
-    return publish(table, output_path(spark, "ad_performance"), cluster_by=["ad_date", "campaign_name"])
+    return publish(table, new_output_path(spark, "ad_performance"), cluster_by=["ad_date", "campaign_name"])
 
 
 def run_backfill(spark: SparkSession, base_dir: str) -> DataFrame:

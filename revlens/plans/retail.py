@@ -33,7 +33,7 @@ from revlens.operators.expand import DEFAULT_CHUNK, expand_counts
 from revlens.operators.ordered import weighted_median, weighted_runs, with_global_order
 from revlens.operators.scalars import attach_totals
 from revlens.operators.tables import materialize, read_back, write_tables
-from revlens.session import output_path
+from revlens.session import new_output_path
 from revlens.sources import read_table
 
 log = logging.getLogger(__name__)
@@ -281,22 +281,28 @@ def above_average_rate(txns: DataFrame) -> DataFrame:
     """Flag lines whose unit price beats the pooled price and the mean unit price.
 
     The pooled price (total sales over total packs) and the mean unit price
-    are one global aggregate, attached to every line.
+    are one global aggregate, attached to every line.  Comparisons are exact:
+    both sides are multiplied out as decimals, so equal prices stay equal.
     """
+    sales = F.col("tot_sales").cast("decimal(16,4)")
     lines = txns.where(F.col("prod_qty") > 0).select(
-        "txn_id", "prod_nbr", "tot_sales", "prod_qty", (F.col("tot_sales") / F.col("prod_qty")).alias("unit_price")
+        "txn_id", "prod_nbr", "tot_sales", "prod_qty", (F.col("tot_sales") / F.col("prod_qty")).alias("unit_price"),
+        sales.alias("_sales"), (sales / F.col("prod_qty")).cast("decimal(20,8)").alias("_price"),
     )
     totals = lines.agg(
-        (F.sum("tot_sales") / F.sum("prod_qty")).alias("_pooled"), F.avg("unit_price").alias("_mean_price")
+        F.sum("_sales").cast("decimal(24,4)").alias("_all_sales"),
+        F.sum(F.when(F.col("_sales").isNotNull(), F.col("prod_qty"))).cast("decimal(14,0)").alias("_all_packs"),
+        F.sum("_price").cast("decimal(30,8)").alias("_all_prices"), F.count("_price").cast("decimal(14,0)").alias("_lines"),
     )
     price = F.col("unit_price")
+    own, pooled = F.col("_sales") * F.col("_all_packs"), F.col("_all_sales") * F.col("prod_qty").cast("decimal(10,0)")
     return attach_totals(lines, totals).select(
         "txn_id",
         "prod_nbr",
         "unit_price",
-        (price >= F.col("_pooled")).alias("at_or_above_pooled"),
-        F.when(price > F.col("_pooled"), price).alias("above_pooled_price"),
-        (price > F.col("_mean_price")).alias("above_mean"),
+        (own >= pooled).alias("at_or_above_pooled"),
+        F.when(own > pooled, price).alias("above_pooled_price"),
+        (F.col("_price") * F.col("_lines") > F.col("_all_prices")).alias("above_mean"),
     )
 
 
@@ -550,11 +556,11 @@ def sales_report(spark: SparkSession, txns: DataFrame, customers: DataFrame, fol
 
 
 def run_retail_prepare_transactions(spark, base_dir):
-    return write_prepared_transactions(spark, *_inputs(spark, base_dir), output_path(spark, "retail"))
+    return write_prepared_transactions(spark, *_inputs(spark, base_dir), new_output_path(spark, "retail"))
 
 
 def run_retail_sales_report(spark, base_dir):
-    return sales_report(spark, *_inputs(spark, base_dir), output_path(spark, "retail_report"))
+    return sales_report(spark, *_inputs(spark, base_dir), new_output_path(spark, "retail_report"))
 
 
 def run_duplicate_rows(spark, base_dir):

@@ -12,13 +12,15 @@ the payments are.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.functions import age_days, month_start
 from revlens.operators.ordered import weighted_median, weighted_runs
 from revlens.operators.tables import materialize, publish
-from revlens.session import output_path
+from revlens.session import new_output_path
 from revlens.sources import read_table
 
 AMOUNT = "decimal(28,2)"
@@ -136,8 +138,9 @@ def top_earners(payments: DataFrame, group: str = "game_name", value: str = "rev
     """
     paid = payments.where(F.col(value).isNotNull()).select(group, value)
     # One row per group, stored once.
-    means = materialize(paid.groupBy(group).agg(F.avg(value).alias("_mean")))
-    qualifying = paid.join(means, group).where(F.col(value) >= F.col("_mean")).select(group, value)
+    means = materialize(paid.groupBy(group).agg(F.sum(value).alias("_sum"), F.count(value).alias("_n")))
+    # value >= sum / n without the rounding of a division.
+    qualifying = paid.join(means, group).where(F.col(value) * F.col("_n") >= F.col("_sum")).select(group, value)
     counts = qualifying.groupBy(group).agg(F.count(F.lit(1)).alias("_qualifying"))
     rank = Window.partitionBy(group).orderBy(F.col(value).desc())
     top = qualifying.withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") <= n)
@@ -147,19 +150,31 @@ def top_earners(payments: DataFrame, group: str = "game_name", value: str = "rev
     )
 
 
-def rolling_average(payments: DataFrame, n: int = 3) -> DataFrame:
-    """Per user, the mean of daily payment counts over the current and ``n - 1`` previous payment days."""
+def rolling_average(payments: DataFrame, n: int = 3, unit: str = "rows") -> DataFrame:
+    """Per user, the mean of daily payment counts over the current and ``n - 1`` previous payment days.
+
+    With ``unit="days"`` the frame covers ``n`` calendar days, of which only those with payments count.
+    """
     daily = payments.groupBy("user_id", "payment_date").agg(F.count(F.lit(1)).alias("payments"))
-    frame = Window.partitionBy("user_id").orderBy("payment_date").rowsBetween(-(n - 1), 0)
+    by_user = Window.partitionBy("user_id")
+    if unit == "days":
+        frame = by_user.orderBy(F.unix_date("payment_date")).rangeBetween(-(n - 1), 0)
+    else:
+        frame = by_user.orderBy("payment_date").rowsBetween(-(n - 1), 0)
     return daily.select(
         "user_id", "payment_date", "payments", F.round(F.avg("payments").over(frame), 2).alias("rolling_avg")
     )
 
 
+def literal_pattern(text: str) -> str:
+    """A regular expression that matches ``text`` itself."""
+    return re.sub(r"([^A-Za-z0-9_\s])", r"\\\1", text)
+
+
 def delimited_numbers(df: DataFrame, column: str, sep: str = ",") -> DataFrame:
     """Every whole number written in a delimited text column, one row each (trimmed, blanks dropped)."""
     pieces = df.where(F.col(column).isNotNull()).select(
-        F.explode(F.split(F.col(column), F.lit(sep), -1)).alias("_piece")
+        F.explode(F.split(F.col(column), F.lit(literal_pattern(sep)), -1)).alias("_piece")
     )
     trimmed = pieces.select(F.trim(F.col("_piece")).alias("_piece"))
     return trimmed.where(F.col("_piece").rlike(r"^[0-9]+$")).select(
@@ -183,7 +198,7 @@ def run_monthly_revenue_context(spark: SparkSession, base_dir: str) -> DataFrame
 def run_mrr_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the ledger and write it partitioned by month; returns the stored table."""
     ledger = mrr_ledger(read_table(spark, base_dir, "game_payments"), read_table(spark, base_dir, "game_users"))
-    return publish(ledger, output_path(spark, "mrr_ledger"), partition_by=["current_month"], cluster_by=["user_id"])
+    return publish(ledger, new_output_path(spark, "mrr_ledger"), partition_by=["current_month"], cluster_by=["user_id"])
 
 
 def run_mrr_movement_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from revlens.functions import ratio, session_id
 from revlens.operators.scalars import attach_totals
 from revlens.operators.tables import materialize, publish
 from revlens.plans.clickstream import PURCHASE, event_week, is_event, item_quantity
-from revlens.session import output_path
+from revlens.session import new_output_path
 from revlens.sources import read_table
 
 
@@ -124,4 +124,4 @@ def run_weekly_item_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_weekly_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the weekly dashboard table; returns the stored rows."""
     table = weekly_dashboard(read_table(spark, base_dir, "web_events"))
-    return publish(table, output_path(spark, "weekly_dashboard"))
+    return publish(table, new_output_path(spark, "weekly_dashboard"))

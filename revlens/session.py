@@ -6,6 +6,7 @@ import hashlib
 import os
 import tempfile
 import threading
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +43,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    # Hot keys are split even where a later step then needs another shuffle.
+    spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     return spark
 
 
@@ -76,6 +79,11 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_dir(spark), "tables", *parts)
 
 
+def new_output_path(spark: SparkSession, name: str) -> str:
+    """A path for one run's published table; results of earlier runs stay readable beside it."""
+    return output_path(spark, name, uuid.uuid4().hex)
+
+
 def state_path(spark: SparkSession, name: str, source: str) -> str:
     """A job's state folder below the shared folder, keyed by the source it reads.
 

@@ -29,7 +29,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revlens.operators.tables import spread_if_small
 from revlens.session import shared_dir, state_path
 from revlens.sources.schemas import WEB_EVENTS
 from revlens.sources.tables import read_table, table_path
@@ -91,8 +90,7 @@ def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
     events are never shuffled.
     """
     (
-        spread_if_small(df, [column])
-        .sortWithinPartitions(column, "event_timestamp")
+        df.sortWithinPartitions(column, "event_timestamp")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
@@ -114,7 +112,8 @@ def ingest_events(
     shared_dir(spark)
     done = finished_shards(spark, folder).select("event_date")
     # One row per finished day: small, and broadcast so the scan is not shuffled.
-    pending = in_range(events, first, last).join(F.broadcast(done), "event_date", "left_anti")
+    selected = in_range(events, first, last)
+    pending = selected.join(F.broadcast(done), selected["event_date"].eqNullSafe(done["event_date"]), "left_anti")
     checked = pending.withColumn("_reason", rejection_reason())
     counts = checked.groupBy("event_date").agg(
         F.count_if(F.col("_reason").isNull()).cast("long").alias("written"),
@@ -130,7 +129,10 @@ def ingest_events(
         # shard filter reaches the scan.  One row per shard reaches the driver.
         bad = [r["event_date"] for r in counts.where(F.col("quarantined") > 0).select("event_date").collect()]
         if bad:
-            rejected = checked.where(F.col("event_date").isin(bad) & F.col("_reason").isNotNull())
+            in_bad = F.col("event_date").isin([d for d in bad if d is not None])
+            if None in bad:  # rows without a shard date form a shard of their own
+                in_bad = in_bad | F.col("event_date").isNull()
+            rejected = checked.where(in_bad & F.col("_reason").isNotNull())
             _overwrite_partitions(
                 rejected.withColumnRenamed("_reason", "reason").withColumn("shard", F.col("event_date")),
                 f"{folder}/quarantine",

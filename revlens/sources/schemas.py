@@ -138,6 +138,16 @@ RETAIL_TXNS = T.StructType(
     ]
 )
 
+BUSINESS_REVIEWS = T.StructType(
+    [
+        T.StructField("business_id", T.LongType()),
+        T.StructField("business_name", T.StringType()),
+        T.StructField("categories", T.StringType()),
+        T.StructField("stars", T.DoubleType()),
+        T.StructField("review_count", T.LongType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "web_events": WEB_EVENTS,
     "game_payments": GAME_PAYMENTS,
@@ -149,4 +159,5 @@ SCHEMAS: dict[str, T.StructType] = {
     "google_ads_daily": GOOGLE_ADS_DAILY,
     "retail_customers": RETAIL_CUSTOMERS,
     "retail_txns": RETAIL_TXNS,
+    "business_reviews": BUSINESS_REVIEWS,
 }

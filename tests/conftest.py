@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 TABLES = [
     "web_events", "game_payments", "game_users", "product_events", "fb_campaigns", "fb_adsets",
-    "fb_ads_daily", "google_ads_daily", "retail_customers", "retail_txns",
+    "fb_ads_daily", "google_ads_daily", "retail_customers", "retail_txns", "business_reviews",
 ]
 
 

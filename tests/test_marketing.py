@@ -4,13 +4,13 @@ import re
 from urllib.parse import unquote_to_bytes
 
 import pytest
+from pyspark.sql import functions as F
 
 from revlens.plans import marketing
 from revlens.plans.sql import load
 from tests.conftest import DATASETS, check_against_sql, data_dir, duck
 
 CASES = [
-    ("ad_performance", marketing.run_ad_performance),
     ("split_url_parameters", marketing.run_split_url_parameters),
     ("backfill", marketing.run_backfill),
 ]
@@ -75,3 +75,28 @@ def test_decode_url_column_matches_plain_decoder(spark, dataset):
     assert len(rows) == n[0][0]
     for r in rows:
         assert r.decoded == plain_decode(r.page_location)
+
+
+def test_ad_performance_adds_up_a_worked_case(spark):
+    measures = "spend long, impressions long, reach long, clicks long, leads long, value long"
+    fb = spark.createDataFrame(
+        [  # made-up ads: a repeated row, a row without measures, and one whose ad set is unknown
+            ("2026-01-01", "1", "10", "utm_campaign=spring&x=1", 100, 1000, 900, 10, 1, 300),
+            ("2026-01-01", "1", "10", "utm_campaign=spring&x=1", 100, 1000, 900, 10, 1, 300),
+            ("2026-01-01", "1", "10", "utm_campaign=nan", None, None, None, None, None, None),
+            ("2026-01-01", "1", "99", "utm_campaign=spring", 5, 5, 5, 5, 5, 5),
+        ],
+        f"ad_date string, campaign_id string, adset_id string, url_parameters string, {measures}",
+    ).withColumn("ad_date", F.col("ad_date").cast("date"))
+    google = spark.createDataFrame(
+        [("2026-01-01", "Sale", "set", "utm_campaign=spring", 100, 1000, 0, 10, 0, 100)],
+        f"ad_date string, campaign_name string, adset_name string, url_parameters string, {measures}",
+    ).withColumn("ad_date", F.col("ad_date").cast("date"))
+    adsets = spark.createDataFrame([("10", "set")], "adset_id string, adset_name string")
+    campaigns = spark.createDataFrame([("1", "Sale")], "campaign_id string, campaign_name string")
+    got = {r.tag: r for r in marketing.ad_performance(fb, adsets, campaigns, google).collect()}
+    assert set(got) == {"spring", None}
+    spring = got["spring"]
+    assert (spring.spend, spring.impressions, spring.clicks, spring.value) == (200, 2000, 20, 400)
+    assert (spring.ctr, spring.cpc, spring.cpm, spring.romi) == (1.0, 10.0, 100.0, 1.0)
+    assert got[None].spend == 0 and got[None].ctr is None
