@@ -64,13 +64,15 @@ def _features(column: pa.Array, known: np.ndarray | None = None) -> tuple[np.nda
 
 
 def fit(
-    documents: list[np.ndarray], grades: np.ndarray, prior: np.ndarray, rounds: int = 400, rate: float = 0.05, penalty: float = 3e-4
+    documents: list[np.ndarray], grades: np.ndarray, prior: np.ndarray, rounds: int = 400, rate: float = 0.05, penalty: float = 0.025
 ) -> Model:
     """Maximum likelihood with an L1 penalty.
 
     ``documents`` holds the features of each rated text and ``prior`` the share
     of each grade among all ratings, so chances stay true however many texts of
-    a grade are used.  Features of fewer than five texts get no weight.
+    a grade are used.  ``penalty`` is divided by the square root of the number of
+    texts, like the chance differences it is to suppress.  Features of fewer than
+    five texts get no weight.
     """
     model = Model(np.zeros(FEATURES, np.float32), np.linspace(-1.0, 1.0, GRADES - 1))
     if not len(grades):
@@ -78,6 +80,7 @@ def fit(
     doc = np.repeat(np.arange(len(documents)), [len(d) for d in documents])
     every, feature, n = np.unique(np.concatenate(documents), return_inverse=True, return_counts=True)
     doc, feature = doc[n[feature] >= 5], feature[n[feature] >= 5]
+    penalty /= np.sqrt(len(grades))
     share = (prior / np.maximum(np.bincount(grades, minlength=GRADES), 1))[grades]
     weights, low = np.zeros(len(every)), np.array(model.thresholds)
     state = [np.zeros(len(every) + len(low)) for _ in range(2)]
