@@ -10,8 +10,8 @@ share one of 32 buckets except with a chance under 1e-9.
 Equal sets are one node from the start, whatever their number.  Within a bucket,
 candidates are a star: one member, drawn by hash, against all others, so a
 bucket of n members gives n - 1 pairs and not n * n.  Every candidate is compared
-on the full shingle sets.  Buckets that still hold several components get
-another centre in the next turn, until a turn finds no new link.
+on the full shingle sets.  Buckets that still hold several components get a few
+other centres in the next turn, until a turn finds no new link.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ from revlens.session import prepare
 BINS, ROWS = 128, 4
 #: Turns with another centre for each bucket before a turn without new links may end the search.
 LEAST_TURNS = 3
+#: Centres of each bucket in the turns after the first, which link what differs too much from one centre.
+CENTRES = 4
 
 _EDGES = np.arange(BINS, dtype=np.uint64) << np.uint64(64 - 7)
 _DRAWS = np.argsort(W.mix(np.arange(BINS * BINS, dtype=np.uint64)).reshape(BINS, BINS), axis=1)
@@ -114,9 +116,9 @@ def near_duplicates(
     )
     prints = materialize(W.add_columns(docs, ["text"], ["id", "row_key"], added, _fingerprints(size)))
     nodes = prints.where("node IS NOT NULL").groupBy("node").agg(
-        F.min("id").alias("lowest"), F.min("row_key").alias("row_key"), F.first("buckets").alias("buckets")
+        F.min("id").alias("lowest"), F.min("row_key").alias("row_key"), F.first("buckets").alias("buckets"), F.first("n_shingles").alias("n_shingles")
     )
-    members = nodes.select("node", F.explode(F.array_distinct("buckets")).alias("bucket"))
+    members = nodes.select("node", "n_shingles", F.explode(F.array_distinct("buckets")).alias("bucket"))
     crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = materialize(members.join(apart(crowded), "bucket"))
 
@@ -142,23 +144,28 @@ def near_duplicates(
 def _linked(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """(node, component) over all confirmed links of nodes that share a bucket."""
     alike = StructType([StructField("alike", BooleanType())])
-    links = tested = None
+    tested = None
     groups = members.sparkSession.createDataFrame([], "node long, component long")
     for turn in count():
         placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         # The first turn draws one order for all buckets, which gives the fewest distinct pairs; later ones draw several.
-        order = F.xxhash64("node", F.lit(turn), F.pmod("bucket", F.lit(4 if turn else 1)))
+        spread = F.pmod("bucket", F.lit(4 if turn else 1))
+        drawn = [
+            F.min(F.struct(F.xxhash64("node", F.lit(turn), F.lit(k), spread).alias("o"), F.col("node").alias("n"), F.col("component").alias("c"), F.col("n_shingles").alias("s")))
+            for k in range(CENTRES if turn else 1)
+        ]
         centres = (
             placed.groupBy("bucket")
-            .agg(
-                F.min("component").alias("low"), F.max("component").alias("high"),
-                F.min(F.struct(order.alias("o"), F.col("node").alias("n"), F.col("component").alias("c"))).alias("centre"),
-            )
+            .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.array(*drawn).alias("centres"))
             .where("low < high")
+            .select("bucket", "centres")
         )
         pairs = (
-            placed.join(apart(centres), "bucket").where("component <> centre.c")
-            .select(F.col("node").alias("a"), F.col("centre.n").alias("b")).distinct()
+            placed.join(apart(centres), "bucket")
+            .select("node", "component", "n_shingles", F.explode("centres").alias("centre")).where("component <> centre.c")
+            # Sets too unequal in size cannot have that much in common.
+            .where(100 * F.least("n_shingles", "centre.s") >= percent * F.greatest("n_shingles", "centre.s"))
+            .select(F.greatest("node", "centre.n").alias("a"), F.least("node", "centre.n").alias("b")).distinct()
         )
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
@@ -171,8 +178,8 @@ def _linked(members: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
         new = materialize(judged.where("alike").select("a", "b"))
         tested = pairs if tested is None else tested.unionByName(pairs)
         if not new.isEmpty():
-            links = new if links is None else links.unionByName(new)
-            groups = components(links)
+            # The groups so far are stars already, so a few rounds join the new links to them.
+            groups = components(new.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
         elif turn + 1 >= LEAST_TURNS or pairs.isEmpty():
             return groups
 
