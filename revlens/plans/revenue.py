@@ -127,6 +127,54 @@ def date_spans(payments: DataFrame) -> DataFrame:
     )
 
 
+def payer_cohort_value(payments: DataFrame) -> DataFrame:
+    """Per game, first-payment month and month since: payers kept, revenue and revenue per payer so far.
+
+    Every cohort has a row for each month up to the last paid month of the whole
+    table, also where nobody paid.  Payments without an amount or a date are left out.
+    """
+    monthly = (
+        payments.where("revenue_amount_usd IS NOT NULL AND payment_date IS NOT NULL")
+        .groupBy("user_id", "game_name", month_start("payment_date").alias("month"))
+        .agg(F.sum("revenue_amount_usd").cast(AMOUNT).alias("revenue"))
+    )
+    by_payer = Window.partitionBy("user_id", "game_name")
+    # One row per game, cohort and paid month, stored once: the calendar below reads it too.
+    paid = materialize(
+        monthly.withColumn("cohort_month", F.min("month").over(by_payer))
+        .groupBy("game_name", "cohort_month", "month")
+        .agg(F.count(F.lit(1)).alias("active_payers"), F.sum("revenue").cast(AMOUNT).alias("revenue"))
+    )
+    last = paid.agg(F.max("month")).scalar()
+    calendar = paid.select("game_name", "cohort_month").distinct().select(
+        "game_name", "cohort_month",
+        F.explode(F.sequence("cohort_month", last, F.expr("INTERVAL 1 MONTH"))).alias("month"),
+        F.lit(0).cast("long").alias("active_payers"), F.lit(0).cast(AMOUNT).alias("revenue"),
+    )
+    months = paid.unionByName(calendar).groupBy("game_name", "cohort_month", "month").agg(
+        F.sum("active_payers").alias("active_payers"), F.sum("revenue").cast(AMOUNT).alias("revenue")
+    )
+    so_far = Window.partitionBy("game_name", "cohort_month").orderBy("month")
+    first = months.select(
+        "*",
+        F.first("active_payers").over(so_far).alias("cohort_payers"),
+        F.first("revenue").over(so_far).cast("double").alias("first_revenue"),
+        F.sum("revenue").over(so_far).cast(AMOUNT).alias("cumulative_revenue"),
+    )
+    return first.select(
+        "game_name",
+        "cohort_month",
+        F.months_between("month", "cohort_month").cast("int").alias("month_number"),
+        "cohort_payers",
+        "active_payers",
+        "revenue",
+        "cumulative_revenue",
+        (F.col("cumulative_revenue").cast("double") / F.col("cohort_payers")).alias("value_per_payer"),
+        (F.col("active_payers") / F.col("cohort_payers")).alias("payer_retention"),
+        F.try_divide(F.col("revenue").cast("double"), F.col("first_revenue")).alias("revenue_retention"),
+    )
+
+
 def top_earners(payments: DataFrame, group: str = "game_name", value: str = "revenue_amount_usd",
                 n: int = 3, min_count: int = 4) -> DataFrame:
     """Top ``n`` values per group, among groups with at least ``min_count`` values at or above the group mean.
@@ -210,6 +258,11 @@ def run_date_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     return date_spans(read_table(spark, base_dir, "game_payments"))
 
 
+def run_payer_cohort_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When acquisition pays back: revenue per payer by months since the first payment."""
+    return payer_cohort_value(read_table(spark, base_dir, "game_payments"))
+
+
 def run_top_earners(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_earners(read_table(spark, base_dir, "game_payments"))
 

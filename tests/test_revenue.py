@@ -16,6 +16,7 @@ CASES = [
     ("mrr_ledger", revenue.run_mrr_ledger),
     ("mrr_movement_summary", revenue.run_mrr_movement_summary),
     ("date_spans", revenue.run_date_spans),
+    ("payer_cohort_value", revenue.run_payer_cohort_value),
     ("top_earners", revenue.run_top_earners),
     ("rolling_average", revenue.run_rolling_average),
     ("delimited_median", revenue.run_delimited_median),
@@ -84,3 +85,16 @@ def test_delimited_median_example(spark):
     df = spark.createDataFrame([(t,) for t in text], "weekly_play_hours string")
     r = revenue.delimited_median(df).collect()[0]
     assert (r.numbers, r.median) == (52, 4.5)
+
+
+def test_payer_cohort_value_fills_months_without_payments(spark):
+    day = dt.date
+    rows = [
+        ("u", "g", day(2026, 1, 31), Decimal("10.00")), ("v", "g", day(2026, 1, 1), Decimal("0.00")),
+        ("u", "g", day(2026, 3, 1), Decimal("5.00")), ("w", "h", day(2026, 3, 9), Decimal("0.00")),
+        ("x", "h", day(2026, 4, 9), None),
+    ]
+    got = revenue.payer_cohort_value(spark.createDataFrame(rows, GAME_PAYMENTS)).orderBy("game_name", "month_number").collect()
+    assert [(r.game_name, r.month_number, r.cohort_payers, r.active_payers, r.value_per_payer, r.revenue_retention) for r in got] == [
+        ("g", 0, 2, 2, 5.0, 1.0), ("g", 1, 2, 0, 5.0, 0.0), ("g", 2, 2, 1, 7.5, 0.5), ("h", 0, 1, 1, 0.0, None),
+    ]
