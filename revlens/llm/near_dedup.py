@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StructField, StructType
 
 from revlens.llm import words as W
-from revlens.llm.links import components
+from revlens.llm.links import components, free_shuffles, likely_rows
 from revlens.operators.tables import apart, materialize
 from revlens.session import prepare
 
@@ -122,12 +122,13 @@ def near_duplicates(
     crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = materialize(members.join(apart(crowded), "bucket"))
 
-    wanted = nodes.join(members.select("node").distinct(), "node").select("node", "row_key")
-    texts = docs.join(wanted, "row_key").dropDuplicates(["row_key"]).select("node", "text")
+    wanted = materialize(nodes.join(members.select("node").distinct(), "node").select("node", "row_key"))
+    texts = likely_rows(docs, wanted, "row_key").join(wanted, "row_key").dropDuplicates(["row_key"]).select("node", "text")
     # Bucketed by node, so that no turn below has to shuffle texts to find them.
     spark = docs.sparkSession
     table, parts = f"candidate_texts_{uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts.repartition(parts, "node").write.bucketBy(parts, "node").saveAsTable(table)
+    free_shuffles(spark)
     groups = _linked(members, spark.table(table), size, percent)
     spark.sql(f"DROP TABLE {table}")
 
@@ -176,6 +177,7 @@ def _linked(members: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
         )
         judged = W.add_columns(both, ["left", "right"], ["a", "b"], alike, _alike(size, percent))
         new = materialize(judged.where("alike").select("a", "b"))
+        free_shuffles(members.sparkSession)
         tested = pairs if tested is None else tested.unionByName(pairs)
         if not new.isEmpty():
             # The groups so far are stars already, so a few rounds join the new links to them.

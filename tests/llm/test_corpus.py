@@ -178,3 +178,13 @@ def test_url_rules_and_spread_of_trust(spark):
             5: (None, "allow"), 6: ("com/", "allow"), 7: (None, "allow"), 8: (None, "allow"), 9: ("com/", "allow")}
     assert {i: (r.rule, r.verdict) for i, r in got.items()} == want
     assert (got[1].host, got[1].path) == ("a.example.com", "/en/1") and (got[5].host, got[5].path, got[7].host) == ("good.org", "", "")
+
+
+def test_likely_rows_lose_no_wanted_row(spark):
+    df = spark.range(-3000, 3000).select(F.xxhash64("id").alias("key"), "id").unionByName(spark.createDataFrame([(None, 1), (0, 2), (-1, 3)], "key long, id long"))
+    wanted = df.where("id % 7 = 0 OR key IN (0, -1)").select("key")
+    got = links.likely_rows(df, wanted, "key")
+    assert got.columns == df.columns
+    assert got.join(wanted, "key", "left_semi").count() == wanted.where("key IS NOT NULL").count()
+    assert got.count() < 1.01 * wanted.count()
+    assert links.likely_rows(df, wanted.limit(0), "key").count() == 0
