@@ -53,6 +53,30 @@ def rfm_features(ev: DataFrame, min_frequency: int = 2, as_of: str | None = None
     )
 
 
+def rfm_snapshots(ev: DataFrame, dates: list[str] | None = None) -> DataFrame:
+    """The features of :func:`rfm_features` as they stood on each of ``dates`` (yyyy-MM-dd).
+
+    By default those are the last days with events of each month.  Purchases are
+    first summed by buyer and day, and only these sums are repeated for later dates.
+    """
+    if dates is None:
+        ends = ev.groupBy(F.trunc(event_day(), "month")).agg(F.max(event_day()).alias("day"))
+        wanted = ends.agg(F.collect_set("day").alias("dates"))
+    else:
+        given = [F.lit(d).cast("date") for d in dates]
+        wanted = ev.agg(F.array_distinct(F.array(*given).cast("array<date>")).alias("dates"))
+    value = F.col("event_value_in_usd")
+    daily = _buyer_rows(ev).groupBy("user_pseudo_id", event_day().alias("day")).agg(F.count(value).alias("n"), F.sum(value).alias("value"))
+    later = attach_totals(daily, wanted).select("*", F.explode("dates").alias("as_of")).where("day <= as_of")
+    return later.groupBy("as_of", "user_pseudo_id").agg(
+        F.sum("n").alias("frequency"),
+        F.datediff("as_of", F.max("day")).alias("days_since_last_purchase"),
+        F.datediff("as_of", F.min("day")).alias("days_since_first_purchase"),
+        F.round(F.sum("value") / F.sum("n"), 1).alias("avg_value"),
+        F.sum("value").alias("revenue"),
+    ).where("frequency >= 2")
+
+
 def _overlap(a1: Column, b1: Column, a2: Column, b2: Column) -> Column:
     """Number of integer positions shared by the ranges [a1, b1] and [a2, b2]."""
     return F.greatest(F.lit(0), F.least(b1, b2) - F.greatest(a1, a2) + F.lit(1))
@@ -202,3 +226,7 @@ def run_buyer_mix_by_device(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_time_to_first_purchase(spark: SparkSession, base_dir: str) -> DataFrame:
     return time_to_first_purchase(read_table(spark, base_dir, "web_events"))
+
+
+def run_rfm_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rfm_snapshots(read_table(spark, base_dir, "web_events"))
