@@ -12,6 +12,7 @@ default parameters.
 * ``funnels``        funnel flags, closed funnel, channels, landing pages, engagement
 * ``weekly``         weekly measures and the weekly dashboard
 * ``marketing``      campaign tags, URL parameters, ad performance, backfill
+* ``campaigns``      ad spend against shop revenue, trailing weeks
 * ``revenue``        the MRR ledger and payment analyses
 * ``ledger_refresh`` idempotent merge of payment batches into a stored ledger
 * ``retail``         transaction preparation, profiles and sales rankings
