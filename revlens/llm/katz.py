@@ -114,14 +114,10 @@ def _count(docs: DataFrame, keys) -> DataFrame:
 
 def _most_frequent(table: DataFrame, limit: int) -> int:
     """The smallest count that at most ``limit`` rows reach."""
-    total, least = 0, None
-    tail = table.groupBy(F.least("n", F.lit(100_000)).alias("n")).agg(F.count("*").alias("rows"))
-    for row in sorted(tail.collect(), key=lambda r: -r["n"]):  # at most 100,000 rows
-        total += row["rows"]
-        if total > limit:
-            break
-        least = row["n"]
-    return least if least is not None else 1 << 62
+    # Each count has a row at least, so the ``limit`` largest counts hold the cut.
+    tail = table.groupBy("n").agg(F.count("*").alias("rows")).orderBy(F.desc("n")).limit(limit).toArrow()
+    within = np.cumsum(tail["rows"].to_numpy()) <= limit
+    return int(tail["n"].to_numpy()[within][-1]) if within.any() else 1 << 62
 
 
 def discounts(seen: dict[int, int], most: int = DISCOUNTED) -> list[float]:

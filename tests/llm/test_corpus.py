@@ -98,6 +98,12 @@ def test_katz_chances_sum_to_one(spark):
             assert math.isclose(sum(p for p, _ in own) + 10 ** model.backoff_log[before] * rest, 1, rel_tol=1e-6)
 
 
+def test_katz_cut_among_large_counts(spark):
+    table = spark.createDataFrame([(n,) for n in (900_000, 800_000, 300_000, 300_000, 200_000, 7)], "n long")
+    assert [katz._most_frequent(table, limit) for limit in (1, 2, 3, 4, 5, 9)] == [900_000, 800_000, 800_000, 300_000, 200_000, 7]
+    assert katz._most_frequent(table.where("n = 300000"), 1) > 300_000 and katz._most_frequent(table.limit(0), 5) > 0
+
+
 def test_katz_counts_and_books_agree(docs, rows):
     model = katz.train(docs, vocabulary=50)
     small, large = ({r.doc_id: r for r in katz.score(docs, model, book=b).collect()} for b in (5, 1_000_000))
