@@ -6,15 +6,14 @@ A text is its lower-cased words and one end token.  The chance of a token is
 * else the backoff weight of the previous word times the word's own chance.
 
 Counts up to five are discounted by Good-Turing, and the weight of each context
-is exactly what makes its chances sum to one.  Pairs are kept between the
-``VOCABULARY`` most frequent words and the class of all others; a word of that
-class has its chance within the class as a third level, from its own count.
-
-Words and pairs are tables that grow with the corpus.  Scoring first assumes that
-no pair was seen, which needs the small tables of frequent words and contexts
-only, and then adds what each seen pair and rare word changes.  The most
-frequent of those changes (``BOOK`` entries) travel with the tasks, which also
-keeps hot keys out of the shuffle; the others are joined by key and summed.
+is exactly what makes its chances sum to one.  All words that training lacks
+share the chance of one unknown word.
+
+Every word and every pair counts, however rare, so both are stored tables that
+grow with the corpus.  Scoring first takes each token for an unknown word, and
+then adds what each known word and seen pair changes.  The most frequent entries
+(``BOOK`` at most) travel with the tasks, which also keeps hot keys out of the
+shuffle; the others are joined by key and summed.
 """
 
 from __future__ import annotations
@@ -29,21 +28,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from revlens.llm import words as W
-from revlens.operators.tables import apart, materialize
-from revlens.session import prepare
+from revlens.llm.links import free_shuffles
+from revlens.operators.tables import apart, materialize, publish
+from revlens.session import new_output_path, prepare
 
-VOCABULARY = 65_000
 BOOK = 1_000_000
 #: Counts above this are not discounted.
 DISCOUNTED = 5
 #: What every word's count is raised by in the unigram estimates.
 ADDED = 0.1
 
-#: The end of a text is a word that no text can hold; class 0 is all rare words.
-_END = np.uint64(1)
-_RARE = 0
-_WIDTH = 1 << 17
-_START = _WIDTH - 1
+#: The end and the start of a text are words that no text can hold.
+_END, _START = np.uint64(1), np.uint64(2)
 #: Distinct keys that a task gathers before it hands their counts on.
 _FLUSH = 4_000_000
 
@@ -52,12 +48,10 @@ _FLUSH = 4_000_000
 class Model:
     tokens: int
     types: int
-    words: np.ndarray  # frequent words, sorted
-    counts: np.ndarray
-    class_log: np.ndarray  # log10 chance of class 0 (all rare words) and of each frequent word
-    rare_total: float
-    backoff_log: np.ndarray  # log10 backoff weight by context class
-    changes: DataFrame  # key, n, gain: what a seen pair or rare word adds to a score
+    unknown_log: float  # log10 chance of an unknown word
+    start_log: float  # log10 backoff weight of the start of a text
+    counts: DataFrame  # n of every row of ``changes``
+    changes: DataFrame  # key, n, gain, base_gain: what a known word or seen pair (no base_gain) adds to the scores
 
 
 def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -74,42 +68,51 @@ def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield lo, tokens, np.append(0, ends + 1)
 
 
-def _classes(lookup: W.Lookup, tokens: np.ndarray) -> np.ndarray:
-    classes = np.zeros(len(tokens), np.int64)
-    found, at = lookup.find(tokens)
-    classes[found] = at + 1
-    return classes
+def _before(tokens: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """The token before each one; a text's first follows the start."""
+    before = np.empty_like(tokens)
+    before[1:] = tokens[:-1]
+    before[begins[:-1]] = _START
+    return before
 
 
-def _pairs(classes: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    before = np.empty_like(classes)
-    before[1:] = classes[:-1]
-    before[begins[:-1]] = _START
-    return before * _WIDTH + classes
+def _pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """One key for each pair: fingerprints are random bits, so a turned one and another give random bits again."""
+    return (before << np.uint64(1) | before >> np.uint64(63)) ^ after
+
 
+def _pair_key(before: str, after: str) -> Column:
+    """``_pair_keys`` of two columns."""
+    return F.shiftleft(before, 1).bitwiseOR(F.shiftrightunsigned(before, 63)).bitwiseXOR(F.col(after))
 
-def _count(docs: DataFrame, keys) -> DataFrame:
-    """(key, n) over all texts; ``keys`` gives the function from a block's tokens to keys."""
+
+def _count(docs: DataFrame, pairs: bool) -> DataFrame:
+    """How often each word (key) or pair of neighbours (before, key) stands in all texts, as n."""
+    names = ["before", "key"] if pairs else ["key"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of, held, size = keys(), [], 0
+        held, size = [], 0
 
         def counted() -> pa.RecordBatch:
-            every = np.concatenate([k for k, _ in held] or [np.zeros(0, np.int64)])
-            n = np.concatenate([n for _, n in held] or [np.zeros(0, np.int64)])
-            every, at = np.unique(every, return_inverse=True)
-            return pa.RecordBatch.from_arrays([pa.array(every), pa.array(np.bincount(at, n, len(every)).astype(np.int64))], names=["key", "n"])
+            *words, n = (np.concatenate(x) for x in zip(*held))
+            _, first, at = np.unique(_pair_keys(*words) if pairs else words[0], return_index=True, return_inverse=True)
+            n = np.bincount(at, n, len(first)).astype(np.int64)
+            return pa.RecordBatch.from_arrays([*(W.signed(w[first]) for w in words), pa.array(n)], names=[*names, "n"])
 
         for batch in batches:
             for _, tokens, begins in _tokens(batch.column(0)):
-                held.append(np.unique(of(tokens, begins), return_counts=True))
-                size += len(held[-1][0])
+                words = [_before(tokens, begins), tokens] if pairs else [tokens]
+                _, first, n = np.unique(_pair_keys(*words) if pairs else tokens, return_index=True, return_counts=True)
+                held.append([*(w[first] for w in words), n])
+                size += len(first)
                 if size > _FLUSH:
                     yield counted()
                     held, size = [], 0
-        yield counted()
+        if held:
+            yield counted()
 
-    return materialize(docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
+    schema = ", ".join(f"{c} long" for c in [*names, "n"])
+    return docs.select("text").mapInArrow(run, schema).groupBy(*names).agg(F.sum("n").alias("n"))
 
 
 def _most_frequent(table: DataFrame, limit: int) -> int:
@@ -134,62 +137,64 @@ def discounts(seen: dict[int, int], most: int = DISCOUNTED) -> list[float]:
     return out
 
 
-def train(docs: DataFrame, vocabulary: int = VOCABULARY) -> Model:
-    """Count words and pairs of all texts in ``docs`` and derive the model. Null texts count as empty ones."""
-    words = _count(docs, lambda: lambda tokens, begins: tokens.view(np.int64))
+def _join_words(table: DataFrame, words: DataFrame, by: str, least: int) -> DataFrame:
+    """``table`` joined with ``words`` on ``by``; words that stand ``least`` times or more travel with the tasks."""
+    often = F.col("word_n") >= least
+    hot = F.broadcast(words.where(often))
+    others = table.join(F.broadcast(words.where(often).select(by)), by, "left_anti")
+    return table.join(hot, by).unionByName(others.join(apart(words.where(~often)), by))
+
+
+def train(docs: DataFrame, book: int = BOOK) -> Model:
+    """Count words and pairs of all texts in ``docs`` and derive the model. Null texts count as empty ones.
+
+    The counts of pairs are stored as a table in the session's shared folder, which the model reads.
+    """
+    spark, end, start = docs.sparkSession, int(_END), int(_START)
+    words = materialize(_count(docs, pairs=False))
     first = words.agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("types"), F.coalesce(F.sum((F.col("n") == 1).cast("long")), F.lit(0)).alias("once")
     ).first()
-    least = _most_frequent(words, vocabulary)
-    end = int(_END)
-    frequent = words.where((F.col("n") >= least) | (F.col("key") == end)).toArrow()  # at most ``vocabulary`` rows and the end
-    known, counts = frequent["key"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
-    order = np.argsort(known)
-    known, counts = known[order], counts[order]
-
     tokens = max(first["tokens"], 1)
-    rare_tokens, rare_types = first["tokens"] - counts.sum(), first["types"] - len(known)
     unseen = min(max(first["once"] / tokens, 1 / (tokens + 1)), 0.5)
-    chance = np.append(unseen + (1 - unseen) * rare_tokens / tokens, (1 - unseen) * counts / tokens)
-    chance /= chance.sum()
+    least = _most_frequent(words, book)
+    numbered = words.select("key", F.col("n").alias("word_n"))
+    pairs = _join_words(_count(docs, pairs=True), numbered, "key", least).select("before", "key", "n", F.col("word_n").alias("key_n"))
+    # Sorted, the repeated contexts take little room.
+    pairs = publish(pairs.sortWithinPartitions("before"), new_output_path(spark, "word_pairs"))
+    free_shuffles(spark)
 
-    shared = docs.sparkSession.sparkContext.broadcast(known)
-
-    def pair_keys():
-        lookup = W.Lookup(shared.value)
-        return lambda tokens, begins: _pairs(_classes(lookup, tokens), begins)
-
-    pairs = _count(docs, pair_keys)
     seen = {r["n"]: r["pairs"] for r in pairs.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").agg(F.count("*").alias("pairs")).collect()}
     factor = F.get(F.array(F.lit(1.0), *map(F.lit, discounts(seen))), F.when(F.col("n") <= DISCOUNTED, F.col("n")).otherwise(0).cast("int"))
-    before, after = F.shiftright("key", 17), F.col("key").bitwiseAND(F.lit(_WIDTH - 1))
-    session = docs.sparkSession
-    # One row for each frequent word and one for the rare ones.
-    classes = F.broadcast(session.createDataFrame(pa.table({"after": np.arange(len(chance)), "chance": chance})))
-    table = pairs.select("key", "n", before.alias("before"), after.alias("after"), (factor * F.col("n")).alias("kept")).join(classes, "after")
+    share = (1 - unseen) / tokens
+    table = pairs.select("before", "key", "n", (factor * F.col("n")).alias("kept"), (share * F.col("key_n")).alias("chance"))
     # One event of each context is set aside, so that none is left without weight for unseen words.
-    sums = table.groupBy("before").agg(F.sum("n").alias("n"), F.sum("kept").alias("kept"), F.sum("chance").alias("covered")).toArrow()
-    total = np.ones(_WIDTH)
-    left, open_chance = np.ones(_WIDTH), np.ones(_WIDTH)
-    at = sums["before"].to_numpy()
-    total[at] += sums["n"].to_numpy()
-    left[at] = 1 - sums["kept"].to_numpy() / total[at]
-    open_chance[at] = 1 - sums["covered"].to_numpy()
-    backoff_log = np.log10(np.maximum(left, 1e-12) / np.maximum(open_chance, 1e-12))
-    contexts = F.broadcast(session.createDataFrame(pa.table({"before": at, "total": total[at], "backoff": backoff_log[at]})))
+    total = F.sum("n") + 1
+    contexts = materialize(
+        table.groupBy("before").agg(F.sum("n").alias("word_n"), total.alias("total"), (1 - F.sum("kept") / total).alias("left"), (1 - F.sum("chance")).alias("open"))
+        .select("before", "word_n", "total", F.log10(F.greatest("left", F.lit(1e-12)) / F.greatest("open", F.lit(1e-12))).alias("backoff"))
+    )
+    free_shuffles(spark)
     gain = F.log10(F.col("kept") / F.col("total")) - F.col("backoff") - F.log10("chance")
-    pair_changes = table.join(contexts, "before").select("key", F.lit(False).alias("word"), "n", gain.alias("gain"))
-    rare = words.where((F.col("n") < least) & (F.col("key") != end))
-    word_changes = rare.select("key", F.lit(True).alias("word"), "n", F.log10((F.col("n") + ADDED) / ADDED).alias("gain"))
+    pair_changes = _join_words(table, contexts, "before", least).select(
+        _pair_key("before", "key").alias("key"), "n", gain.alias("gain"), F.lit(None).cast("double").alias("base_gain")
+    )
+    # A known word changes its own chance and, as the context of the next token, that one's.
+    weights = contexts.select(F.col("before").alias("key"), "backoff")
+    word_changes = numbered.join(weights, "key", "left").select(
+        "key", F.col("word_n").alias("n"), (F.log10(share * F.col("word_n") / unseen) + F.coalesce("backoff", F.lit(0.0))).alias("gain"),
+        F.log10((F.col("word_n") + ADDED) / ADDED).alias("base_gain"),
+    )
+    at_start = contexts.where(F.col("before") == start).first()
     return Model(
-        int(first["tokens"]), int(first["types"]), known, counts, np.log10(chance),
-        rare_tokens + ADDED * (rare_types + 1), backoff_log, materialize(pair_changes.unionByName(word_changes)),
+        int(first["tokens"]), int(first["types"]), float(np.log10(unseen)), at_start["backoff"] if at_start else 0.0,
+        pairs.select("n").unionByName(words.select("n")), pair_changes.unionByName(word_changes),
     )
 
 
 _SCORED = StructType([
     StructField("n_tokens", LongType()), StructField("n_known", LongType()), StructField("base_score", DoubleType()),
-    StructField("score", DoubleType()), StructField("pairs", ArrayType(LongType())), StructField("rare", ArrayType(LongType())),
+    StructField("score", DoubleType()), StructField("open", ArrayType(LongType())),
 ])
 
 
@@ -201,58 +206,44 @@ def score(docs: DataFrame, model: Model, keep: tuple[str, ...] = ("doc_id",), bo
     which have the end token only.  Repeated rows get equal scores.  Kept columns
     named like a result column give way to it.
     """
-    spark = docs.sparkSession
-    least = _most_frequent(model.changes, book)
-    top = model.changes.where(F.col("n") >= least).select("key", "word", "gain").toArrow()  # at most ``book`` rows
-    books = []
-    for word in (False, True):
-        part = top.filter(pa.array(top["word"].to_numpy(zero_copy_only=False) == word))
-        key, gain = part["key"].to_numpy().view(np.uint64), part["gain"].to_numpy()
-        order = np.argsort(key)
-        books.append((key[order], gain[order]))
-    small = {k: getattr(model, k) for k in ("tokens", "types", "words", "counts", "class_log", "rare_total", "backoff_log")}
-    shared = spark.sparkContext.broadcast((small, books))
+    least = _most_frequent(model.counts, book)
+    top = model.changes.where(F.col("n") >= least).drop("n").toArrow()  # at most ``book`` rows
+    free_shuffles(docs.sparkSession)
+    entries = [top["key"].to_numpy().view(np.uint64), top["gain"].to_numpy(), top["base_gain"].to_numpy()]
+    order = np.argsort(entries[0])
+    small = model.tokens, model.types, model.unknown_log, model.start_log
+    shared = docs.sparkSession.sparkContext.broadcast((small, [e[order] for e in entries]))
 
     def start():
-        small, books = shared.value
-        lookup, pair_book, word_book = W.Lookup(small["words"]), W.Lookup(books[0][0]), W.Lookup(books[1][0])
-        whole = np.log10(small["tokens"] + ADDED * (small["types"] + 1))
-        base_log = np.log10(np.append(0, small["counts"]) + ADDED) - whole
-        within = np.log10(ADDED / small["rare_total"])
+        (all_tokens, types, unknown_log, start_log), (keys, gains, base_gains) = shared.value
+        lookup = W.Lookup(keys)
+        base_log = np.log10(ADDED) - np.log10(all_tokens + ADDED * (types + 1))
 
         def compute(column: pa.Array) -> list[pa.Array]:
             n = len(column)
-            length, known, base, model_log = (np.zeros(n) for _ in range(4))
-            open_pairs, open_words = [], []
+            length, known, base, score = (np.zeros(n) for _ in range(4))
+            open_docs, open_keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
             for lo, tokens, begins in _tokens(column):
                 doc = np.repeat(np.arange(lo, lo + len(begins) - 1), np.diff(begins))
-                classes = _classes(lookup, tokens)
-                pairs = _pairs(classes, begins)
-                value = small["class_log"][classes] + small["backoff_log"][pairs >> 17] + within * (classes == _RARE)
-                at, which = pair_book.find(pairs.view(np.uint64))
-                value[at] += books[0][1][which]
-                rest = np.ones(len(pairs), bool)
-                rest[at] = False
-                open_pairs.append((doc[rest], pairs[rest]))
-                rare = np.flatnonzero(classes == _RARE)
-                at, which = word_book.find(tokens[rare])
-                extra = np.zeros(len(tokens))
-                extra[rare[at]] = books[1][1][which]
-                seen = classes != _RARE
-                seen[rare[at]] = True
-                rest = np.ones(len(rare), bool)
-                rest[at] = False
-                open_words.append((doc[rare[rest]], tokens[rare[rest]].view(np.int64)))
                 length += np.bincount(doc, minlength=n)
-                known += np.bincount(doc, seen, n)
-                base += np.bincount(doc, base_log[classes] + extra, n)
-                model_log += np.bincount(doc, value + extra, n)
-            lists = []
-            for parts in (open_pairs, open_words):
-                doc = np.concatenate([d for d, _ in parts] or [np.zeros(0, np.int64)])
-                keys = np.concatenate([k for _, k in parts] or [np.zeros(0, np.int64)])
-                lists.append(pa.ListArray.from_arrays(pa.array(np.searchsorted(doc, np.arange(n + 1)).astype(np.int32)), pa.array(keys)))
-            return [pa.array(length.astype(np.int64)), pa.array(known.astype(np.int64)), pa.array(base), pa.array(model_log), *lists]
+                asked, of = np.concatenate((tokens, _pair_keys(_before(tokens, begins), tokens))), np.tile(doc, 2)
+                at, which = lookup.find(asked)
+                score += np.bincount(of[at], gains[which], n)
+                words = ~np.isnan(base_gains[which])
+                known += np.bincount(of[at[words]], minlength=n)
+                base += np.bincount(of[at[words]], base_gains[which[words]], n)
+                rest = np.ones(len(asked), bool)
+                rest[at] = False
+                open_docs.append(of[rest])
+                open_keys.append(asked[rest])
+            doc = np.concatenate(open_docs)
+            order = np.argsort(doc, kind="stable")
+            ends = np.searchsorted(doc[order], np.arange(n + 1)).astype(np.int32)
+            return [
+                pa.array(length.astype(np.int64)), pa.array(known.astype(np.int64)), pa.array(base + length * base_log),
+                pa.array(score + length * unknown_log + start_log),
+                pa.ListArray.from_arrays(pa.array(ends), W.signed(np.concatenate(open_keys)[order])),
+            ]
 
         return compute
 
@@ -260,13 +251,10 @@ def score(docs: DataFrame, model: Model, keep: tuple[str, ...] = ("doc_id",), bo
     keyed = docs.withColumn("text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
     keep = [c for c in keep if c.lower() not in {f.name for f in _SCORED}]
     firsts = W.add_columns(keyed, ["text"], [*dict.fromkeys([*keep, "text_key"])], _SCORED, start)
-    asked = firsts.select("text_key", F.explode("pairs").alias("key"), F.lit(False).alias("word")).unionByName(
-        firsts.select("text_key", F.explode("rare").alias("key"), F.lit(True).alias("word"))
-    )
-    found = asked.join(model.changes.where(F.col("n") < least).select("key", "word", "gain"), ["key", "word"])
+    asked = firsts.select("text_key", F.explode("open").alias("key"))
+    found = asked.join(model.changes.where(F.col("n") < least).drop("n"), "key")
     sums = found.groupBy("text_key").agg(
-        F.sum("gain").alias("gain"), F.sum(F.when(F.col("word"), F.col("gain")).otherwise(0.0)).alias("word_gain"),
-        F.sum(F.col("word").cast("long")).alias("found_words"),
+        F.sum("gain").alias("gain"), F.sum("base_gain").alias("word_gain"), F.count("base_gain").alias("found_words")
     )
     copies = keyed.groupBy("text_key").agg(F.count("*").alias("copies"))
     sums = sums.join(copies, "text_key")
@@ -274,7 +262,7 @@ def score(docs: DataFrame, model: Model, keep: tuple[str, ...] = ("doc_id",), bo
     def share(name: str) -> Column:
         return F.coalesce(F.col(name) / F.col("copies"), F.lit(0.0))
 
-    return firsts.drop("pairs", "rare").join(apart(sums), "text_key", "left").select(
+    return firsts.drop("open").join(apart(sums), "text_key", "left").select(
         *keep, "n_tokens", (F.col("n_known") + F.round(share("found_words")).cast("long")).alias("n_known"),
         (F.col("base_score") + share("word_gain")).alias("base_score"), (F.col("score") + share("gain")).alias("score"),
     )

@@ -1,7 +1,11 @@
 """Plain one-machine versions of the corpus operators, for comparison on small rows."""
 
 import hashlib
+import math
 import re
+from collections import Counter, defaultdict
+
+from revlens.llm.katz import discounts
 
 
 def ascii_lower(text):
@@ -81,3 +85,31 @@ def repeated_bytes(rows, length=200):
         kept = bytes(c for c, g in zip(t, gone) if not g)
         out[doc] = (len(t), sum(gone), spans, hashlib.sha256(kept).hexdigest())
     return out
+
+
+def katz_scores(texts, asked):
+    """(log10 chance, known tokens) of each asked text under a backoff model of all pairs in ``texts``."""
+    def tokens(text):
+        return ["<start>", *words(text), "<end>"]
+
+    pairs = Counter(p for t in texts for p in zip(tokens(t), tokens(t)[1:]))
+    single = Counter(w for t in texts for w in tokens(t)[1:])
+    every = sum(single.values())
+    unseen = min(max(sum(n == 1 for n in single.values()) / every, 1 / (every + 1)), 0.5)
+    factors = discounts(Counter(pairs.values()))
+    followers = defaultdict(dict)
+    for (before, word), n in pairs.items():
+        followers[before][word] = n
+
+    def chance(word):
+        return (1 - unseen) * single[word] / every if word in single else unseen
+
+    def log_chance(before, word):
+        own = followers.get(before)
+        if own is None:
+            return math.log10(chance(word))
+        total = sum(own.values()) + 1
+        kept = {w: n * (factors[n - 1] if n <= len(factors) else 1) / total for w, n in own.items()}
+        return math.log10(kept[word] if word in own else (1 - sum(kept.values())) / (1 - sum(map(chance, own))) * chance(word))
+
+    return [(sum(map(log_chance, t, t[1:])), sum(w in single for w in t[1:])) for t in map(tokens, asked)]

@@ -77,25 +77,32 @@ def test_components_of_a_chain_and_a_hub(spark):
 def test_katz_chances_sum_to_one(spark):
     texts = [" ".join(made_up_words(i, 40, 30)) for i in range(40)]
     corpus = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], DOCS)
-    model = katz.train(corpus, vocabulary=20)
-    words = sorted({w for t in texts for w in t.split()})
-    context = words[0]
-    asked = [("", ""), (context, "")] + [(f"{context} {w}", w) for w in [*words, "never"]]
-    # The end token follows each text, so a word's chance is the score with it, less the end after it and the context's own.
-    after = {t: s for t, s in ((r.text, r.score) for r in katz.score(
-        spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate([a for a, _ in asked])], DOCS), model, ("text",)
-    ).collect())}
-    ends = {r.text: r.score for r in katz.score(spark.createDataFrame([(0, w, None, None, None) for w in [*words, "never"]], DOCS), model, ("text",)).collect()}
-    assert len(after) == len(asked) and len(ends) == len(words) + 1 and all(s < 0 for s in [*after.values(), *ends.values()])
-    contexts = {}
-    for row in model.changes.where("NOT word").collect():
-        before, word = row.key >> 17, row.key & ((1 << 17) - 1)
-        seen = 10 ** (row.gain + model.backoff_log[before] + model.class_log[word])
-        contexts.setdefault(before, []).append((seen, 10 ** model.class_log[word]))
-    for before, own in contexts.items():
-        rest = 1 - sum(c for _, c in own)
-        if rest > 1e-9:
-            assert math.isclose(sum(p for p, _ in own) + 10 ** model.backoff_log[before] * rest, 1, rel_tol=1e-6)
+    model = katz.train(corpus, book=20)
+    rows = model.changes.collect()
+    pairs = {r.key: r.gain for r in rows if r.base_gain is None}
+    words = {r.key: r for r in rows if r.base_gain is not None}
+    unseen = 10**model.unknown_log
+    chance = {k: (1 - unseen) * katz.ADDED * (10**r.base_gain - 1) / model.tokens for k, r in words.items()}
+    assert len(words) == len({w for t in texts for w in t.split()}) + 1 and math.isclose(unseen + sum(chance.values()), 1)
+    backoff = {k: r.gain - math.log10(chance[k] / unseen) for k, r in words.items() if k != 1} | {2: model.start_log}
+    after, found = np.array(list(chance)).view(np.uint64), 0
+    for before, weight in backoff.items():
+        keys = katz._pair_keys(np.full(len(after), before).view(np.uint64), after).view(np.int64)
+        found += sum(k in pairs for k in keys.tolist())
+        total = sum(c * 10 ** (weight + pairs.get(k, 0)) for k, c in zip(keys.tolist(), chance.values())) + unseen * 10**weight
+        assert math.isclose(total, 1, rel_tol=1e-6)
+    assert found == len(pairs)
+
+
+def test_katz_counts_pairs_of_rare_words(spark):
+    """Scores equal a plain calculation on a corpus of very many words."""
+    texts = [" ".join(f"w{i}" for i in range(k, k + 700)) for k in range(0, 70_000, 350)] + ["rare pair", "rare pair", "rare other", None]
+    asked = ["rare pair", "rare other", "other rare", "w5 w6 never w9", "w69000 w69001", "", None]
+    model = katz.train(spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], DOCS))
+    want = brute.katz_scores(texts, asked)
+    for book in (50, 1_000_000):
+        got = katz.score(spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(asked)], DOCS), model, book=book).collect()
+        assert {r.doc_id: (round(r.score, 6), r.n_known) for r in got} == {i: (round(s, 6), k) for i, (s, k) in enumerate(want)}
 
 
 def test_katz_cut_among_large_counts(spark):
@@ -105,7 +112,7 @@ def test_katz_cut_among_large_counts(spark):
 
 
 def test_katz_counts_and_books_agree(docs, rows):
-    model = katz.train(docs, vocabulary=50)
+    model = katz.train(docs, book=50)
     small, large = ({r.doc_id: r for r in katz.score(docs, model, book=b).collect()} for b in (5, 1_000_000))
     total = sum(len(brute.words(t)) + 1 for _, t in rows)
     assert model.tokens == total
