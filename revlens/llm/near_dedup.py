@@ -12,6 +12,11 @@ candidates are a star: one member, drawn by hash, against all others, so a
 bucket of n members gives n - 1 pairs and not n * n.  Every candidate is compared
 on the full shingle sets.  Buckets that still hold several components get a few
 other centres in the next turn, until a turn finds no new link.
+
+Stars can miss a link between two members that never were a centre.  So the
+members of buckets that still hold several components are joined on the rarest
+of their shingles: two sets that are alike enough share one of those for sure.
+Every pair found so is compared too, and then no link is left to find.
 """
 
 from __future__ import annotations
@@ -31,10 +36,12 @@ from revlens.operators.tables import apart, materialize
 from revlens.session import prepare
 
 BINS, ROWS = 128, 4
-#: Turns with another centre for each bucket before a turn without new links may end the search.
+#: Turns with another centre for each bucket before a turn without new links may end the stars.
 LEAST_TURNS = 3
 #: Centres of each bucket in the turns after the first, which link what differs too much from one centre.
 CENTRES = 4
+#: Classes of shingles whose frequencies order them from rare to common.
+CLASSES = 1 << 20
 
 _EDGES = np.arange(BINS, dtype=np.uint64) << np.uint64(64 - 7)
 _DRAWS = np.argsort(W.mix(np.arange(BINS * BINS, dtype=np.uint64)).reshape(BINS, BINS), axis=1)
@@ -97,6 +104,56 @@ def _alike(size: int, percent: int):
     return lambda: compute
 
 
+def _class_counts(texts: DataFrame, size: int) -> np.ndarray:
+    """How often shingles of each class stand in ``texts``."""
+
+    def run(batches):
+        total = np.zeros(CLASSES, np.int64)
+        for batch in batches:
+            for shingles in _sets(batch.column(0), size):
+                np.add.at(total, shingles & np.uint64(CLASSES - 1), 1)
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["place", "n"])
+
+    found = texts.select("text").mapInArrow(run, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()  # at most ``CLASSES`` rows
+    counts = np.zeros(CLASSES, np.int64)
+    counts[found["place"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def rarest(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """The first shingles of a set in one order for all sets, as many as leave too few for a link without them."""
+    least_common = -(-percent * len(shingles) // 100)
+    order = np.argsort(counts[shingles & np.uint64(CLASSES - 1)], kind="stable")  # sets are sorted, so ties have one order too
+    return shingles[order[: len(shingles) - max(least_common, 1) + 1]]
+
+
+def _untested(open_nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that hold every link between ``open_nodes`` (node, component, n_shingles)."""
+    texts = texts.join(open_nodes.select("node"), "node", "left_semi")
+    shared = texts.sparkSession.sparkContext.broadcast(_class_counts(texts, size))
+
+    def start():
+        def compute(column: pa.Array) -> list[pa.Array]:
+            firsts = [rarest(s, shared.value, percent) for s in _sets(column, size)]
+            ends = np.cumsum([0, *map(len, firsts)]).astype(np.int32)
+            return [pa.ListArray.from_arrays(pa.array(ends), W.signed(np.concatenate([np.zeros(0, np.uint64), *firsts])))]
+
+        return compute
+
+    added = StructType([StructField("rarest", ArrayType(LongType()))])
+    rows = W.add_columns(texts, ["text"], ["node"], added, start).join(apart(open_nodes), "node")
+    rows = materialize(rows.select("node", "component", "n_shingles", F.explode("rarest").alias("shingle")))
+    several = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
+    rows = materialize(rows.join(apart(several), "shingle"))
+    others = rows.select("shingle", F.col("node").alias("b"), F.col("component").alias("c"), F.col("n_shingles").alias("s"))
+    return (
+        rows.join(others, "shingle").where("node > b AND component <> c")
+        .where(100 * F.least("n_shingles", "s") >= percent * F.greatest("n_shingles", "s"))
+        .select(F.col("node").alias("a"), "b").distinct()
+    )
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 85
 ) -> DataFrame:
@@ -142,9 +199,24 @@ def near_duplicates(
     )
 
 
+def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are alike enough."""
+    alike = StructType([StructField("alike", BooleanType())])
+    centres = texts.join(pairs.select(F.col("b").alias("node")).distinct(), "node")
+    both = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("left")), "a").join(
+        apart(centres.select(F.col("node").alias("b"), F.col("text").alias("right"))), "b"
+    )
+    judged = W.add_columns(both, ["left", "right"], ["a", "b"], alike, _alike(size, percent))
+    return materialize(judged.where("alike").select("a", "b"))
+
+
+def _joined(groups: DataFrame, new: DataFrame) -> DataFrame:
+    """``groups`` with new links; they are stars already, so a few rounds are enough."""
+    return components(new.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+
+
 def _linked(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """(node, component) over all confirmed links of nodes that share a bucket."""
-    alike = StructType([StructField("alike", BooleanType())])
     tested = None
     groups = members.sparkSession.createDataFrame([], "node long, component long")
     for turn in count():
@@ -171,19 +243,20 @@ def _linked(members: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = materialize(pairs)
-        centres = texts.join(pairs.select(F.col("b").alias("node")).distinct(), "node")
-        both = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("left")), "a").join(
-            apart(centres.select(F.col("node").alias("b"), F.col("text").alias("right"))), "b"
-        )
-        judged = W.add_columns(both, ["left", "right"], ["a", "b"], alike, _alike(size, percent))
-        new = materialize(judged.where("alike").select("a", "b"))
+        new = _confirmed(pairs, texts, size, percent)
         free_shuffles(members.sparkSession)
         tested = pairs if tested is None else tested.unionByName(pairs)
         if not new.isEmpty():
-            # The groups so far are stars already, so a few rounds join the new links to them.
-            groups = components(new.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+            groups = _joined(groups, new)
         elif turn + 1 >= LEAST_TURNS or pairs.isEmpty():
-            return groups
+            break
+    open_nodes = materialize(placed.join(apart(centres.select("bucket")), "bucket").select("node", "component", "n_shingles").distinct())
+    if open_nodes.isEmpty():
+        return groups
+    pairs = materialize(_untested(open_nodes, texts, size, percent).join(tested, ["a", "b"], "left_anti"))
+    free_shuffles(members.sparkSession)
+    new = _confirmed(pairs, texts, size, percent)
+    return groups if new.isEmpty() else _joined(groups, new)
 
 
 def keep_one_of_each(docs: DataFrame, **settings) -> DataFrame:

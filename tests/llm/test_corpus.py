@@ -47,6 +47,22 @@ def test_near_duplicates(docs, rows):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({c for _, c in got.values()})
 
 
+def test_near_duplicates_in_a_family_of_similar_texts(spark):
+    """Each text differs from all others a little too much, except from one that shares a change with it."""
+    base, rows = made_up_words(7, 300, 10**6), []
+    for i in range(256):
+        x, y = divmod(i, 16)
+        words = list(base)
+        # Three changes; texts of different pairs have one place in common at most, and never the word there.
+        for place, word in ((x, f"pair{i // 2}"), (16 + y, f"own{i}"), (32 + (x + y) % 16, f"other{i}")):
+            words[5 + 6 * place] = word
+        rows.append((i, " ".join(words)))
+    want = brute.near_duplicates(rows)
+    assert len({c for _, c in want.values()}) == 128
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == want
+
+
 def test_repeats(docs, rows):
     want = brute.repeated_bytes(rows)
     for group in (4096, 1):  # in suffix arrays, and spread over tasks
