@@ -25,7 +25,7 @@ from revlens.functions import (
     week_start,
 )
 from revlens.operators.ordered import with_global_order
-from revlens.operators.tables import materialize, publish
+from revlens.operators.tables import apart, materialize, publish
 from revlens.session import new_output_path
 from revlens.sources import read_table
 
@@ -314,9 +314,9 @@ def average_order_value(ev: DataFrame) -> DataFrame:
 def top_users_by_purchases(ev: DataFrame, k: int = 20, include_zero: bool = False) -> DataFrame:
     """The ``k`` users with the most purchase events, ties by id."""
     rows = ev.where(F.col("user_pseudo_id").isNotNull())
-    counts = rows.groupBy("user_pseudo_id").agg(F.count_if(is_event(PURCHASE)).alias("purchases"))
     if not include_zero:
-        counts = counts.where(F.col("purchases") > 0)
+        rows = rows.where(is_event(PURCHASE))
+    counts = rows.groupBy("user_pseudo_id").agg(F.count_if(is_event(PURCHASE)).alias("purchases"))
     return counts.orderBy(F.col("purchases").desc(), F.col("user_pseudo_id").asc()).limit(k)
 
 
@@ -383,7 +383,7 @@ def client_card(ev: DataFrame) -> DataFrame:
     )
     placed = with_global_order(rows, [F.col(c).asc_nulls_first() for c in CLIENT_CARD_ORDER], position="_pos")
     firsts = placed.groupBy("user_pseudo_id").agg(F.min("_pos").alias("_first"))
-    numbered = placed.join(firsts, "user_pseudo_id")
+    numbered = placed.join(apart(firsts), "user_pseudo_id")
     return numbered.select(
         "user_pseudo_id",
         (F.col("_pos") - F.col("_first") + F.lit(1)).alias("purchase_no"),
