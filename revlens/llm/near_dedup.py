@@ -21,6 +21,7 @@ Every pair found so is compared too, and then no link is left to find.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 from uuid import uuid4
 
@@ -40,6 +41,8 @@ BINS, ROWS = 128, 4
 LEAST_TURNS = 3
 #: Centres of each bucket in the turns after the first, which link what differs too much from one centre.
 CENTRES = 4
+#: Bytes of texts handed to a task's Python code at once.
+BATCH_BYTES = 4 << 20
 #: Classes of shingles whose frequencies order them from rare to common.
 CLASSES = 1 << 20
 
@@ -59,35 +62,34 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return shingles[first[source]]
 
 
-def _sets(column: pa.Array, size: int) -> list[np.ndarray]:
+def _sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
+    """The sorted shingle set of each text, one at a time: only a block's shingles are in memory."""
     data, begins = W.text_bytes(column)
-    out = []
-    for lo, hi in W.blocks(begins):
+    for lo, hi in W.blocks(begins, W.BLOCK_BYTES // 4):
         part = begins[lo : hi + 1]
         found = W.word_hashes(data[part[0] : part[-1]], part - part[0], W.SPACES)
         shingles, at = W.shingle_hashes(*found, size)
-        out += [np.unique(shingles[i:j]) for i, j in zip(at[:-1], at[1:])]
-    return out
+        for i, j in zip(at[:-1], at[1:]):
+            yield np.unique(shingles[i:j])
 
 
 def _fingerprints(size: int):
     bands = np.arange(BINS // ROWS, dtype=np.uint64)
 
     def compute(column: pa.Array) -> list[pa.Array]:
-        sets = _sets(column, size)
-        lengths = np.array([len(s) for s in sets], np.int64)
-        some = np.flatnonzero(lengths)
-        keys = np.zeros(len(sets), np.uint64)
-        buckets = np.zeros((len(some), len(bands)), np.uint64)
-        if len(some):
-            keys[some] = [np.bitwise_xor.reduce(W.mix(sets[i])) ^ np.add.reduce(sets[i]) for i in some]
-            picked = np.stack([signature(sets[i]) for i in some]).reshape(len(some), len(bands), ROWS)
-            buckets = W.mix((picked * W.powers(W.STEP, ROWS + 1)[1:]).sum(axis=2, dtype=np.uint64) + bands)
-        at = np.concatenate(([0], np.cumsum((lengths > 0) * len(bands)))).astype(np.int32)
+        lengths, keys, buckets = (np.zeros(len(column), t) for t in (np.int64, np.uint64, (np.uint64, len(bands))))
+        for i, shingles in enumerate(_sets(column, size)):
+            lengths[i] = len(shingles)
+            if len(shingles):
+                keys[i] = np.bitwise_xor.reduce(W.mix(shingles)) ^ np.add.reduce(shingles)
+                picked = signature(shingles).reshape(len(bands), ROWS)
+                buckets[i] = (picked * W.powers(W.STEP, ROWS + 1)[1:]).sum(axis=1, dtype=np.uint64) + bands
+        some = lengths > 0
+        at = np.concatenate(([0], np.cumsum(some * len(bands)))).astype(np.int32)
         return [
             pa.array(lengths),
-            pa.array(W.mix(keys).view(np.int64), mask=lengths == 0),
-            pa.ListArray.from_arrays(pa.array(at), W.signed(buckets.ravel())),
+            pa.array(W.mix(keys).view(np.int64), mask=~some),
+            pa.ListArray.from_arrays(pa.array(at), W.signed(W.mix(buckets[some].ravel()))),
         ]
 
     return lambda: compute
@@ -154,20 +156,15 @@ def _untested(open_nodes: DataFrame, texts: DataFrame, size: int, percent: int)
     )
 
 
-def near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 85
-) -> DataFrame:
-    """One row per document: id, n_shingles, component_id (smallest id of its group) and kept.
+def _row_key(id_col: str, text_col: str) -> F.Column:
+    """The same for rows with equal id and text only, ids missing or shared included."""
+    return F.xxhash64(F.col(id_col), F.col(text_col).cast("string"))
 
-    Two documents are linked when ``100 * common >= percent * all`` holds for
-    their sets of distinct ``size``-word shingles; groups are what links reach.
-    A text of fewer words is one shingle; null and wordless texts have none,
-    stand alone and are kept.  Repeated rows are judged alike, so all rows of a
-    kept id are kept.  Rows without an id join groups but never name them.
-    """
-    prepare(docs.sparkSession)
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    docs = docs.withColumn("row_key", F.xxhash64("id", "text"))
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, size: int, percent: int) -> DataFrame:
+    """One row per document: id, row_key, n_shingles, component (null without words) and its smallest id."""
+    prepare(docs.sparkSession).conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), _row_key(id_col, text_col).alias("row_key"))
     added = StructType(
         [StructField("n_shingles", LongType()), StructField("node", LongType()), StructField("buckets", ArrayType(LongType()))]
     )
@@ -191,10 +188,24 @@ def near_duplicates(
 
     resolved = nodes.select("node", "lowest").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = resolved.groupBy("component").agg(F.min("lowest").alias("component_id"))
-    named = resolved.join(apart(names), "component").select("node", "component_id")
+    named = resolved.join(apart(names), "component").select("node", "component", "component_id")
+    return prints.join(apart(named), "node", "left").select("id", "row_key", "n_shingles", "component", F.coalesce("component_id", "id").alias("component_id"))
+
+
+def near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 85
+) -> DataFrame:
+    """One row per document: id, n_shingles, component_id (smallest id of its group) and kept.
+
+    Two documents are linked when ``100 * common >= percent * all`` holds for
+    their sets of distinct ``size``-word shingles; groups are what links reach.
+    A text of fewer words is one shingle; null and wordless texts have none,
+    stand alone and are kept.  Repeated rows are judged alike, so all rows of a
+    kept id are kept.  Rows without an id join groups but never name them.
+    """
     return (
-        prints.join(apart(named), "node", "left")
-        .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
+        _grouped(docs, id_col, text_col, size, percent)
+        .select(F.col("id").alias(id_col), "n_shingles", "component_id")
         .withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(False)))
     )
 
@@ -259,10 +270,19 @@ def _linked(members: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     return groups if new.isEmpty() else _joined(groups, new)
 
 
-def keep_one_of_each(docs: DataFrame, **settings) -> DataFrame:
-    """The rows of ``docs`` whose document stays: one row for each group of near duplicates."""
-    kept = near_duplicates(docs, **settings).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 85) -> DataFrame:
+    """One row of ``docs`` for each group of near duplicates, that with the smallest id.
+
+    Rows are told apart by id and text together, so a document without an id, or with
+    the id of another one, stays unless its text is a near duplicate.  Of rows with
+    equal id and text one stays; texts without words are no duplicates of each other.
+    """
+    groups = _grouped(docs, id_col, text_col, size, percent)
+    first = F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "row_key"))["row_key"]
+    kept = groups.groupBy(F.coalesce("component", "row_key").alias("group")).agg(first.alias("row_key")).select("row_key").distinct()
+    key = f"row_key_{uuid4().hex}"
+    keyed = docs.withColumn(key, _row_key(id_col, text_col))
+    return keyed.join(apart(kept.withColumnRenamed("row_key", key)), key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def run_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -47,6 +47,14 @@ def test_near_duplicates(docs, rows):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({c for _, c in got.values()})
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Rows without an id, and different texts with one id, are documents of their own."""
+    one, two, three = (" ".join(made_up_words(i, 40)) for i in (1, 2, 3))
+    rows = [(1, one), (1, two), (1, two), (None, three), (None, one), (5, three), (None, None), (7, None), (8, "")]
+    kept = near_dedup.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(kept.collect(), key=str) == sorted([(1, one), (1, two), (5, three), (None, None), (7, None), (8, "")], key=str)
+
+
 def test_near_duplicates_in_a_family_of_similar_texts(spark):
     """Each text differs from all others a little too much, except from one that shares a change with it."""
     base, rows = made_up_words(7, 300, 10**6), []
