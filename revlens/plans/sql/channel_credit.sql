@@ -1,8 +1,8 @@
 -- Each purchase pairs with every session of its user that began up to 720 hours before.
 WITH rows AS (
     SELECT row_number() OVER () AS id, user_pseudo_id AS u, event_timestamp AS t, event_name, coalesce(ecommerce.purchase_revenue, 0) AS revenue,
-        list_filter(event_params, p -> p.key = 'ga_session_id')[1].value.int_value AS s,
-        nullif(regexp_extract(list_filter(event_params, p -> p.key = 'page_location')[1].value.string_value, '[?&]utm_source=([^&#]+)', 1), '') AS tag
+        list_filter(event_params, lambda p: p.key = 'ga_session_id')[1].value.int_value AS s,
+        nullif(regexp_extract(list_filter(event_params, lambda p: p.key = 'page_location')[1].value.string_value, '[?&]utm_source=([^&#]+)', 1), '') AS tag
     FROM web_events WHERE user_pseudo_id IS NOT NULL
 ), sessions AS (
     SELECT u, s, min(t) AS start, coalesce(first(tag ORDER BY t, tag) FILTER (tag IS NOT NULL), '(direct)') AS source

@@ -1,8 +1,8 @@
 -- Sequence of session sources up to each buyer's first purchase.
 WITH rows AS (
     SELECT user_pseudo_id AS u, event_timestamp AS t, event_name,
-        list_filter(event_params, p -> p.key = 'ga_session_id')[1].value.int_value AS s,
-        nullif(regexp_extract(list_filter(event_params, p -> p.key = 'page_location')[1].value.string_value, '[?&]utm_source=([^&#]+)', 1), '') AS tag
+        list_filter(event_params, lambda p: p.key = 'ga_session_id')[1].value.int_value AS s,
+        nullif(regexp_extract(list_filter(event_params, lambda p: p.key = 'page_location')[1].value.string_value, '[?&]utm_source=([^&#]+)', 1), '') AS tag
     FROM web_events WHERE user_pseudo_id IS NOT NULL
 ), buyers AS (SELECT u, min(t) AS bought FROM rows WHERE event_name = 'purchase' GROUP BY u
 ), sessions AS (

@@ -1,8 +1,8 @@
 WITH rows AS (
     SELECT user_pseudo_id, event_name, event_timestamp,
-        list_filter(event_params, p -> p.key = 'ga_session_id')[1].value.int_value AS session_id,
-        list_filter(event_params, p -> p.key = 'engagement_time_msec')[1].value.int_value AS engagement,
-        list_filter(event_params, p -> p.key = 'page_location')[1].value.string_value AS page,
+        list_filter(event_params, lambda p: p.key = 'ga_session_id')[1].value.int_value AS session_id,
+        list_filter(event_params, lambda p: p.key = 'engagement_time_msec')[1].value.int_value AS engagement,
+        list_filter(event_params, lambda p: p.key = 'page_location')[1].value.string_value AS page,
         CASE WHEN event_name = 'purchase' THEN ecommerce.purchase_revenue END AS revenue
     FROM web_events
 )
