@@ -11,7 +11,7 @@ Equal sets are one node from the start, whatever their number.  Within a bucket,
 candidates are a star: one member, drawn by hash, against all others, so a
 bucket of n members gives n - 1 pairs and not n * n.  Every candidate is compared
 on the full shingle sets.  Buckets that still hold several components get a few
-other centres in the next turn, until a turn finds no new link.
+other centres in the next turns, which join most of a large group.
 
 Stars can miss a link between two members that never were a centre.  So the
 members of buckets that still hold several components are joined on the rarest
@@ -22,7 +22,6 @@ Every pair found so is compared too, and then no link is left to find.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 from uuid import uuid4
 
 import numpy as np
@@ -37,8 +36,8 @@ from revlens.operators.tables import apart, materialize
 from revlens.session import prepare
 
 BINS, ROWS = 128, 4
-#: Turns with another centre for each bucket before a turn without new links may end the stars.
-LEAST_TURNS = 3
+#: Turns of stars, each with other centres; what they leave unlinked is compared by rare shingles.
+TURNS = 3
 #: Centres of each bucket in the turns after the first, which link what differs too much from one centre.
 CENTRES = 4
 #: Bytes of texts handed to a task's Python code at once.
@@ -145,13 +144,15 @@ def _untested(open_nodes: DataFrame, texts: DataFrame, size: int, percent: int)
 
     added = StructType([StructField("rarest", ArrayType(LongType()))])
     rows = W.add_columns(texts, ["text"], ["node"], added, start).join(apart(open_nodes), "node")
-    rows = materialize(rows.select("node", "component", "n_shingles", F.explode("rarest").alias("shingle")))
+    rows = materialize(rows.select("node", "component", "n_shingles", F.posexplode("rarest").alias("place", "shingle")))
     several = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
     rows = materialize(rows.join(apart(several), "shingle"))
-    others = rows.select("shingle", F.col("node").alias("b"), F.col("component").alias("c"), F.col("n_shingles").alias("s"))
+    others = rows.select("shingle", F.col("node").alias("b"), F.col("component").alias("c"), F.col("n_shingles").alias("s"), F.col("place").alias("p"))
+    # Two sets this alike have so many shingles in common, and all of them stand from their first common one on.
+    common = F.ceil(percent * (F.col("n_shingles") + F.col("s")) / (100 + percent))
     return (
         rows.join(others, "shingle").where("node > b AND component <> c")
-        .where(100 * F.least("n_shingles", "s") >= percent * F.greatest("n_shingles", "s"))
+        .where(F.least(F.col("n_shingles") - F.col("place"), F.col("s") - F.col("p")) >= common)
         .select(F.col("node").alias("a"), "b").distinct()
     )
 
@@ -230,7 +231,7 @@ def _linked(members: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     """(node, component) over all confirmed links of nodes that share a bucket."""
     tested = None
     groups = members.sparkSession.createDataFrame([], "node long, component long")
-    for turn in count():
+    for turn in range(TURNS):
         placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         # The first turn draws one order for all buckets, which gives the fewest distinct pairs; later ones draw several.
         spread = F.pmod("bucket", F.lit(4 if turn else 1))
@@ -259,9 +260,11 @@ def _linked(members: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
         tested = pairs if tested is None else tested.unionByName(pairs)
         if not new.isEmpty():
             groups = _joined(groups, new)
-        elif turn + 1 >= LEAST_TURNS or pairs.isEmpty():
+        elif pairs.isEmpty():
             break
-    open_nodes = materialize(placed.join(apart(centres.select("bucket")), "bucket").select("node", "component", "n_shingles").distinct())
+    placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    several = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
+    open_nodes = materialize(placed.join(apart(several), "bucket").select("node", "component", "n_shingles").distinct())
     if open_nodes.isEmpty():
         return groups
     pairs = materialize(_untested(open_nodes, texts, size, percent).join(tested, ["a", "b"], "left_anti"))
