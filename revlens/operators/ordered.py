@@ -81,6 +81,21 @@ def with_global_order(
     return out.drop(*drop)
 
 
+def next_known(df: DataFrame, order: Sequence[Column | str], value: str, name: str) -> DataFrame:
+    """``df`` with the first non-NULL ``value`` at or after each row in ``order``, as ``name``.
+
+    A window per partition finds values within it; what lies further on comes from
+    one row per partition, its first known value.
+    """
+    tagged = _materialize_in_order(df, order)
+    ahead = Window.partitionBy("_part").orderBy("_in_part").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    firsts = tagged.groupBy("_part").agg(F.min_by(value, F.when(F.col(value).isNotNull(), F.col("_in_part"))).alias("_first"))
+    later = Window.orderBy("_part").rowsBetween(1, Window.unboundedFollowing)
+    carried = firsts.select("_part", F.first("_first", ignorenulls=True).over(later).alias("_carried"))
+    found = tagged.withColumn(name, F.first(value, ignorenulls=True).over(ahead)).join(F.broadcast(carried), "_part")
+    return found.withColumn(name, F.coalesce(name, "_carried")).drop("_rid", "_part", "_in_part", "_carried")
+
+
 def weighted_runs(df: DataFrame, value: str | Column, weight: Column | None = None) -> DataFrame:
     """Collapse a column to (value, weight) runs, one row per distinct non-NULL value.
 

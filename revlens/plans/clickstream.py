@@ -13,6 +13,10 @@ shuffle: a user holding a tenth of all rows costs one partial row per task.
 
 from __future__ import annotations
 
+from contextlib import suppress
+from datetime import datetime
+from operator import ge, le
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,11 +49,18 @@ def event_week() -> Column:
 
 
 def in_shards(ev: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
-    """Rows whose shard (``event_date``, yyyyMMdd) lies in the inclusive range."""
-    if start is not None:
-        ev = ev.where(F.col("event_date") >= F.lit(start))
-    if end is not None:
-        ev = ev.where(F.col("event_date") <= F.lit(end))
+    """Rows whose shard (``event_date``, yyyyMMdd) lies in the inclusive range.
+
+    Ingested events lie in folders by ``event_day``, the shard's date; the same range
+    on it leaves the other folders unread.
+    """
+    for bound, inside in ((start, ge), (end, le)):
+        if bound is None:
+            continue
+        ev = ev.where(inside(F.col("event_date"), F.lit(bound)))
+        if "event_day" in ev.columns:
+            with suppress(ValueError):  # a bound need not be a date
+                ev = ev.where(inside(F.col("event_day"), F.lit(datetime.strptime(bound, "%Y%m%d").date())))
     return ev
 
 

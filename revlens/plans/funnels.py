@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from revlens.functions import first_match, first_param, param_value, ratio, session_id
 from revlens.operators.scalars import attach_totals
-from revlens.operators.tables import materialize
+from revlens.operators.tables import apart, materialize
 from revlens.plans.clickstream import PURCHASE, event_day, in_shards, is_event
-from revlens.session import shared_dir
 from revlens.sources import read_table
 
 # Default funnel steps, in order.
@@ -58,14 +57,14 @@ def closed_funnel(ev: DataFrame, steps: tuple[str, ...] = FUNNEL_STEPS, item: st
     rows = in_shards(ev, start, end).where(F.col("user_pseudo_id").isNotNull())
     if item is not None:
         rows = rows.where(F.exists("items", lambda i: i["item_name"] == F.lit(item)))
-    rows = rows.where(F.col("event_name").isin(*steps)).select("user_pseudo_id", "event_name", "event_timestamp")
-    shared_dir(ev.sparkSession)
+    # The steps' events in three columns, with repeats merged: read once from the clickstream, then from here.
+    rows = materialize(rows.where(F.col("event_name").isin(*steps)).select("user_pseudo_id", "event_name", "event_timestamp").distinct())
     reached = (
         rows.where(is_event(steps[0])).groupBy("user_pseudo_id").agg(F.min("event_timestamp").alias("t"))
     ).checkpoint()
     levels = [reached]
     for step in steps[1:]:
-        nxt = rows.where(is_event(step)).join(reached, "user_pseudo_id")
+        nxt = rows.where(is_event(step)).join(apart(reached), "user_pseudo_id")
         reached = (
             nxt.where(F.col("event_timestamp") >= F.col("t"))
             .groupBy("user_pseudo_id")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.functions import first_match, param_value, percent_decode, ratio
+from revlens.operators.ordered import next_known
 from revlens.operators.tables import publish
 from revlens.session import new_output_path
 from revlens.sources import read_table
@@ -123,12 +124,16 @@ def backfill(df: DataFrame, value: str = "reach", order: str = "ad_date", keys:
 
     Rows are first reduced to one per (keys, order value) holding the smallest
     known value of that date, so the window per key sees one row per date; the
-    filled values are joined back to every row.
+    filled values are joined back to every row.  Without ``keys`` the whole table is
+    one series, and values are carried across its sorted partitions.
     """
     filled = filled or f"{value}_filled"
     per_date = df.groupBy(*keys, order).agg(F.min(value).alias("_known"))
-    ahead = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    per_date = per_date.select(*keys, order, F.first("_known", ignorenulls=True).over(ahead).alias("_next"))
+    if keys:
+        ahead = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+        per_date = per_date.select(*keys, order, F.first("_known", ignorenulls=True).over(ahead).alias("_next"))
+    else:
+        per_date = next_known(per_date, [order], "_known", "_next").drop("_known")
     joined = df.select(*keys, order, value).join(per_date, [*keys, order], "left")
     return joined.select(*keys, order, value, F.coalesce(F.col(value), F.col("_next")).alias(filled))
 

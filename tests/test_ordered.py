@@ -6,7 +6,8 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from revlens.operators.ordered import weighted_median, weighted_runs, with_global_order
+from revlens.operators.ordered import next_known, weighted_median, weighted_runs, with_global_order
+from revlens.plans.marketing import backfill
 
 ROWS = st.lists(
     st.tuples(st.integers(0, 5), st.one_of(st.none(), st.integers(-50, 50))), min_size=0, max_size=60
@@ -43,3 +44,17 @@ def test_weighted_median_matches_numpy(spark, values, parts):
         assert got["median"] == float(np.median(present))
     else:
         assert got["median"] is None
+
+
+def test_next_known_value_across_partitions(spark):
+    """Long gaps, so that some partitions hold no value at all."""
+    values = [None] * 300 + [5] + [None] * 400 + [7, 8] + [None] * 100
+    rows = [(i, v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "t int, v int").repartition(7)
+    want, seen = {}, None
+    for i, v in reversed(rows):
+        seen = v if v is not None else seen
+        want[i] = seen
+    assert {r.t: r.filled for r in next_known(df, ["t"], "v", "filled").collect()} == want
+    filled = backfill(df, "v", "t", keys=())
+    assert {r.t: r.v_filled for r in filled.collect()} == want

@@ -1,14 +1,16 @@
 """Physical-plan checks: work stays in the JVM, no pairwise joins, and scans are pruned."""
 
+import datetime
 import inspect
 
 import pytest
+from pyspark.sql import functions as F
 
-from revlens.plans import clickstream, cohorts, customers, forecast, funnels, marketing, retail, revenue, weekly
-from revlens.sources import read_table
+from revlens.plans import activity, attribution, baskets, clickstream, cohorts, customers, forecast, funnels, marketing, retail, revenue, sessions, weekly
+from revlens.sources import ingest, read_table
 from tests.conftest import data_dir
 
-MODULES = [clickstream, cohorts, customers, forecast, funnels, marketing, retail, revenue, weekly]
+MODULES = [activity, attribution, baskets, clickstream, cohorts, customers, forecast, funnels, marketing, retail, revenue, sessions, weekly]
 JOBS = sorted(
     (name[4:], fn)
     for mod in MODULES
@@ -51,3 +53,39 @@ def test_ledger_and_dashboards_scan_their_fact_table_once(spark):
     assert _fact_scans(ledger, "game_payments") == 1
     assert _fact_scans(clickstream.period_kpis(ev), "web_events") <= 1
     assert _fact_scans(weekly.weekly_dashboard(ev), "web_events") <= 1
+
+
+def test_shard_range_reads_only_its_folders_of_ingested_events(spark, tmp_path):
+    raw = read_table(spark, data_dir("odd"), "web_events")
+    ingest.ingest_events(spark, raw, str(tmp_path), last="20260210")
+    stored = clickstream.in_shards(ingest.read_ingested(spark, str(tmp_path)), "20260201", "20260203")
+    filters = _plan(stored).split("PartitionFilters: ")[1].split("]")[0]
+    assert "event_day" in filters and ">= 2026-02-01" in filters and "<= 2026-02-03" in filters
+    assert {r[0] for r in stored.select("event_day").distinct().collect()} == {datetime.date(2026, 2, d) for d in (1, 2, 3)}
+    assert stored.count() == clickstream.in_shards(raw, "20260201", "20260203").count()
+
+
+@pytest.fixture
+def small_partitions(spark):
+    """Settings under which a partition of a few hundred KB counts as skewed."""
+    settings = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_joins_split_a_user_with_half_of_all_rows(spark, small_partitions):
+    draw = F.xxhash64("id")
+    user = F.when(F.col("id") % 2 == 0, "hot").otherwise((F.col("id") % 997).cast("string"))
+    rows = spark.range(0, 200_000, 1, 16).select(user.alias("user_pseudo_id"), (F.pmod(draw, F.lit(10**15)) + 10**15).alias("event_timestamp"))
+    named = rows.select(F.col("user_pseudo_id").alias("user_id"), F.timestamp_micros("event_timestamp").alias("event_timestamp"))
+    users = named.select("user_id").distinct()
+    for tagged in (cohorts.weekly_cohort_rows(rows), cohorts.monthly_cohort_rows(named, users)):
+        tagged.collect()
+        assert "SortMergeJoin(skew=true)" in _plan(tagged)
