@@ -12,6 +12,9 @@ DataFrame, and its ``run_*`` job over the tables of a folder:
 * ``katz``          n-gram language model with backoff, and its scores
 * ``host_trust``    allow and block verdicts for urls, spread over links of hosts
 * ``source_mix``    sampling towards target shares of source, language and topic
+* ``pieces``        SentencePiece encoding and decoding in vectorised merge rounds
+* ``whitening``     embeddings on their principal components, with variance one
+* ``manifest``      a Merkle tree over a dataset, with proofs and versions
 * ``sharding``      even shards that keep linked documents together
 
 ``words`` and ``links`` hold what several of them share.
