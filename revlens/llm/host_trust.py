@@ -7,12 +7,13 @@ with the domain above it.  Trust walks along links from the hosts whose pages
 rules allow (a trusted host vouches for what it links to); distrust walks
 against them from the hosts whose pages rules block (who links to blocked hosts
 is suspect).  Both are personalised PageRanks, computed in one loop of joins and
-sums.  A host is blocked when its distrust exceeds its trust by ``margin``.
+sums, until next to no weight is on its way.  A host is blocked when its distrust exceeds its trust by ``margin``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,10 @@ RULES = (
     ("block", "net", "/fr/"),
 )
 DAMPING = 0.85
-ROUNDS = 8
+#: The walks end when less than this share of the seeds' weight is still on its way.
+TOLERANCE = 0.01
+#: Steps between two looks at what is left.
+STEPS = 4
 MARGIN = 1.0
 
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -62,12 +66,13 @@ def _host_links(pages: DataFrame, hosts: DataFrame) -> DataFrame:
     return every.groupBy("from_host", "to_host").agg(F.sum("n").cast("double").alias("n"))
 
 
-def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds: int = ROUNDS) -> DataFrame:
+def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """(kind, host, score) of two personalised PageRanks.
 
     ``links`` has from_host, to_host and a weight n.  ``seeds`` has kind, host and a
     positive weight; "trust" walks along links, "distrust" against them.  What
-    reaches a host without onward links ends there.  No seeds, no scores.
+    reaches a host without onward links ends there.  The scores of a kind lack less
+    than ``tolerance`` in total.  No seeds, no scores.
     """
     steps = links.select(F.lit("trust").alias("kind"), F.col("from_host").alias("host"), F.col("to_host").alias("next"), "n").unionByName(
         links.select(F.lit("distrust").alias("kind"), F.col("to_host").alias("host"), F.col("from_host").alias("next"), "n")
@@ -75,17 +80,21 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, roun
     out = steps.groupBy("kind", "host").agg(F.sum("n").alias("out"))
     steps = materialize(steps.join(apart(out), ["kind", "host"]).select("kind", "host", "next", (F.col("n") / F.col("out")).alias("share")))
     total = seeds.groupBy("kind").agg(F.sum("weight").alias("total"))
-    seeds = materialize(seeds.join(total, "kind").select("kind", "host", (F.col("weight") / F.col("total")).alias("score")))
-    scores = seeds
-    for _ in range(rounds):
-        moved = steps.join(scores, ["kind", "host"]).select("kind", F.col("next").alias("host"), (F.col("share") * F.col("score") * damping).alias("score"))
-        again = seeds.withColumn("score", F.col("score") * (1 - damping))
-        scores = materialize(moved.unionByName(again).groupBy("kind", "host").agg(F.sum("score").alias("score")))
-    return scores
+    weight = F.col("weight") / F.col("total")
+    # Each host keeps a part of the weight that reaches it and passes the rest on.
+    moving = materialize(seeds.join(total, "kind").select("kind", "host", weight.alias("moving")))
+    reached, left = [moving], damping
+    while left > tolerance:
+        for _ in range(STEPS):
+            passed = (F.col("share") * F.col("moving") * damping).alias("moving")
+            moving = materialize(steps.join(moving, ["kind", "host"]).select("kind", F.col("next").alias("host"), passed).groupBy("kind", "host").agg(F.sum("moving").alias("moving")))
+            reached.append(moving)
+        left = (moving.groupBy("kind").agg(F.sum("moving").alias("left")).agg(F.max("left")).first()[0] or 0) * damping
+    return reduce(DataFrame.unionByName, reached).groupBy("kind", "host").agg((F.sum("moving") * (1 - damping)).alias("score"))
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, margin: float = MARGIN, rounds: int = ROUNDS
+    pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, margin: float = MARGIN, tolerance: float = TOLERANCE
 ) -> DataFrame:
     """Every page with host, path, the rule that decides (or null), verdict, trust and distrust.
 
@@ -115,7 +124,7 @@ def judge_urls(
     seeds = ruled.where("own IS NOT NULL").groupBy(
         F.when(F.col("own.decision") == "allow", "trust").otherwise("distrust").alias("kind"), "host"
     ).agg(F.count("*").cast("double").alias("weight"))
-    scores = propagate(_host_links(parsed, hosts), seeds, rounds=rounds)
+    scores = propagate(_host_links(parsed, hosts), seeds, tolerance=tolerance)
     per_host = scores.groupBy("host").agg(
         *(F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind) for kind in ("trust", "distrust"))
     )

@@ -193,6 +193,49 @@ def test_shards_are_even_and_keep_groups(docs, rows):
     assert sharding.assign_shards(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("texts, shards, split", [
+    ([f"pair {i // 2}" for i in range(800)], 8, 0),  # fills every shard exactly
+    ([f"three {i // 3}" for i in range(480)], 8, 0),
+    ([f"three {i // 3}" for i in range(600)], 24, 8),  # 25 places hold eight groups, so eight of 200 fit nowhere
+    (["hot"] * 300 + [f"own {i}" for i in range(600)], 6, 1),  # more than a shard holds
+])
+def test_shards_split_no_group_that_fits(spark, texts, shards, split):
+    got = sharding.assign_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shards=shards).collect()
+    places, sizes = {}, {}
+    for r in got:
+        places.setdefault(texts[r.doc_id], set()).add(r.shard)
+        sizes.setdefault(r.shard, set()).add(r.slot)
+    assert sum(len(s) > 1 for s in places.values()) == split
+    assert len(got) == len(texts) and {len(s) for s in sizes.values()} == {len(texts) // shards}
+    assert all(s == set(range(len(s))) for s in sizes.values())
+
+
+def test_mix_meets_three_targets_at_once(spark):
+    """Also where one value has too few tokens for the share asked: then less of everything is kept."""
+    topics = ["plain words", "all rights reserved", "a | b | c", "write to me@example.org"]
+    rows = [(i, topics[(i % 13) % 4], ("en", "de", None)[(i % 7) % 3], ("web", "news")[(i % 5) % 2], None) for i in range(9000)]
+    docs = spark.createDataFrame([*rows, (None, "plain words", "en", "web", None)], DOCS)
+    wanted = {
+        "source": {"web": 0.5, "news": 0.5}, "lang": {"en": 0.3, "de": 0.3, None: 0.4}, "topic": {"prose": 0.1, "legal": 0.5, "listing": 0.2, "contact": 0.2},
+    }
+    targets = {name: spark.createDataFrame(list(t.items()), f"{name} string, target double") for name, t in wanted.items()}
+    got = source_mix.mix(docs, targets, keep_share=0.9).toPandas()
+    expected = got.tokens * got.probability
+    assert got.target_error.max() <= source_mix.TOLERANCE and 0.2 < expected.sum() / got.tokens.sum() < 0.9
+    for name, shares in wanted.items():
+        for value, share in shares.items():
+            held = expected[got[name].isna() if value is None else got[name] == value].sum()
+            assert abs(held / expected.sum() - share) < 0.005, (name, value)
+    kept = source_mix.sample_to_targets(docs.withColumn("row", F.lit("own")).withColumn("probability", F.lit(2)), targets, keep_share=0.9)
+    assert {r.row for r in kept.collect()} == {"own"} and kept.count() == got.kept.sum()
+
+
+def test_mix_reports_targets_that_contradict_each_other(spark):
+    rows = [(i, "plain", ("en", "de")[i % 2], ("web", "news")[i % 2], None) for i in range(100)]
+    targets = {name: spark.createDataFrame([(a, 0.9), (b, 0.1)], f"{name} string, target double") for name, a, b in [("source", "web", "news"), ("lang", "de", "en")]}
+    assert source_mix.mix(spark.createDataFrame(rows, DOCS), targets).first().target_error > 0.1
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "word " * 20, "en" if i % 4 else None, "big" if i % 3 else "small", None) for i in range(6000)]
     docs = spark.createDataFrame(rows, DOCS)
@@ -217,6 +260,25 @@ def test_url_rules_and_spread_of_trust(spark):
     assert (got[1].host, got[1].path) == ("a.example.com", "/en/1") and (got[5].host, got[5].path, got[7].host) == ("good.org", "", "")
 
 
+def test_trust_equals_plain_page_rank(spark):
+    """Scores of both walks over a long chain of hosts with a branch and a loop."""
+    edges = [(f"h{i}", f"h{i + 1}", 1.0) for i in range(12)] + [("h2", "h0", 3.0), ("h5", "side", 1.0)]
+    seeds = [("trust", "h0", 2.0), ("trust", "h3", 1.0), ("distrust", "h12", 1.0)]
+    got = host_trust.propagate(spark.createDataFrame(edges, "from_host string, to_host string, n double"), spark.createDataFrame(seeds, "kind string, host string, weight double"), tolerance=1e-4)
+    names = sorted({h for a, b, _ in edges for h in (a, b)})
+    for kind in ("trust", "distrust"):
+        step = np.zeros((len(names), len(names)))
+        for a, b, n in edges:
+            a, b = (a, b) if kind == "trust" else (b, a)
+            step[names.index(b), names.index(a)] += n
+        step /= np.maximum(step.sum(axis=0), 1e-300)
+        start = np.array([sum(w for k, h, w in seeds if (k, h) == (kind, name)) for name in names])
+        want = np.linalg.solve(np.eye(len(names)) - 0.85 * step, 0.15 * start / start.sum())
+        found = {r.host: r.score for r in got.where(F.col("kind") == kind).collect()}
+        assert np.abs(np.array([found.get(h, 0.0) for h in names]) - want).sum() < 1e-4
+        assert all(h in found for h, w in zip(names, want) if w > 1e-3)
+
+
 def test_likely_rows_lose_no_wanted_row(spark):
     df = spark.range(-3000, 3000).select(F.xxhash64("id").alias("key"), "id").unionByName(spark.createDataFrame([(None, 1), (0, 2), (-1, 3)], "key long, id long"))
     wanted = df.where("id % 7 = 0 OR key IN (0, -1)").select("key")
