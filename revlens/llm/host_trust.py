@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.llm.links import free_shuffles
 from revlens.operators.tables import apart, materialize
 from revlens.session import prepare
 
@@ -89,6 +90,7 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tole
             passed = (F.col("share") * F.col("moving") * damping).alias("moving")
             moving = materialize(steps.join(moving, ["kind", "host"]).select("kind", F.col("next").alias("host"), passed).groupBy("kind", "host").agg(F.sum("moving").alias("moving")))
             reached.append(moving)
+        free_shuffles(steps.sparkSession)
         left = (moving.groupBy("kind").agg(F.sum("moving").alias("left")).agg(F.max("left")).first()[0] or 0) * damping
     return reduce(DataFrame.unionByName, reached).groupBy("kind", "host").agg((F.sum("moving") * (1 - damping)).alias("score"))
 
