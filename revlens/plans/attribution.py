@@ -19,26 +19,30 @@ UTM_SOURCE = r"[?&]utm_source=([^&#]+)"
 CREDIT_HOURS = 720
 
 
+def _sessions(ev: DataFrame) -> DataFrame:
+    """Per session its start (epoch microseconds) and ``tagged``, the time and text of its first ``utm_source`` (or null)."""
+    rows = with_session(ev).select(*SESSION, F.col("event_timestamp").alias("time"), first_match(param_value("page_location", "string_value"), UTM_SOURCE).alias("tag"))
+    return rows.groupBy(*SESSION).agg(F.min("time").alias("start"), F.min(F.when(F.col("tag").isNotNull(), F.struct("time", "tag"))).alias("tagged"))
+
+
 def session_sources(ev: DataFrame) -> DataFrame:
     """Per session its start (epoch microseconds) and source: the first ``utm_source`` of its pages, or '(direct)'."""
-    rows = with_session(ev).select(*SESSION, F.col("event_timestamp").alias("time"), first_match(param_value("page_location", "string_value"), UTM_SOURCE).alias("tag"))
-    return rows.groupBy(*SESSION).agg(
-        F.min("time").alias("start"),
-        F.coalesce(F.min(F.when(F.col("tag").isNotNull(), F.struct("time", "tag")))["tag"], F.lit(DIRECT)).alias("source"),
-    )
+    return _sessions(ev).select(*SESSION, "start", F.coalesce("tagged.tag", F.lit(DIRECT)).alias("source"))
 
 
 def purchase_paths(ev: DataFrame) -> DataFrame:
     """Sequences of session sources up to each buyer's first purchase, with the buyers who took each.
 
-    Only rows up to the time of the first purchase count.  Sessions are summarised
-    in each task before their shuffle, and the join with first purchases splits a
-    user with very many rows, so what one task gathers for a buyer is the path.
+    Only rows up to the time of the first purchase count.  A session's start and
+    its first source are its earliest rows, so they can be compared with that time
+    after the session is summed up: events are reduced to sessions in each task,
+    and no user's events meet in one task.
     """
     purchases = ev.where(is_event(PURCHASE) & F.col("user_pseudo_id").isNotNull())
     buyers = materialize(purchases.groupBy("user_pseudo_id").agg(F.min("event_timestamp").alias("bought")))
-    before = ev.join(apart(buyers), "user_pseudo_id").where("event_timestamp <= bought")
-    steps = session_sources(before).groupBy("user_pseudo_id").agg(F.sort_array(F.collect_list(F.struct("start", "session_id", "source"))).alias("steps"))
+    before = _sessions(ev.where("event_timestamp IS NOT NULL")).join(apart(buyers), "user_pseudo_id").where("start <= bought")
+    source = F.coalesce(F.when(F.col("tagged.time") <= F.col("bought"), F.col("tagged.tag")), F.lit(DIRECT)).alias("source")
+    steps = before.groupBy("user_pseudo_id").agg(F.sort_array(F.collect_list(F.struct("start", "session_id", source))).alias("steps"))
     paths = buyers.join(steps, "user_pseudo_id", "left").select(F.coalesce(F.array_join(F.col("steps.source"), " > "), F.lit("")).alias("path"))
     counts = paths.groupBy("path").agg(F.count("*").alias("buyers"))
     return attach_totals(counts, buyers.agg(F.count("*").alias("_all"))).select("path", "buyers", (100 * F.col("buyers") / F.col("_all")).alias("share"))
