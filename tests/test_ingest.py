@@ -4,6 +4,7 @@ import os
 import shutil
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,3 +68,16 @@ def test_quarantine_rerun_and_resume(spark):
     shutil.copytree(f"{clean}/events", f"{stopped}/events")
     assert sorted(tuple(r) for r in ingest.ingest_events(spark, events, stopped).collect()) == once
     assert sorted(map(str, ingest.read_ingested(spark, stopped).collect())) == rows
+
+
+def test_rows_are_written_as_they_arrive_and_not_sorted(spark, tmp_path):
+    days = ["20260110", "20260111"]
+    made = spark.range(0, 600, 1, 1).select(
+        F.get(F.array(*map(F.lit, days)), (F.col("id") % 2).cast("int")).alias("event_date"), (1000 - F.col("id")).alias("event_timestamp"), F.lit("page_view").alias("event_name")
+    )
+    before = spark.conf.get(ingest.OPEN_FILES_KEY)
+    ingest.ingest_events(spark, made, str(tmp_path))
+    assert spark.conf.get(ingest.OPEN_FILES_KEY) == before
+    for i, day in enumerate(("2026-01-10", "2026-01-11")):
+        (file,) = (tmp_path / f"events/event_day={day}").glob("*.parquet")
+        assert pq.read_table(file, columns=["event_timestamp"], partitioning=None)["event_timestamp"].to_pylist() == [1000 - n for n in range(i, 600, 2)]
