@@ -35,6 +35,8 @@ DAMPING = 0.85
 TOLERANCE = 0.01
 #: Steps between two looks at what is left.
 STEPS = 4
+#: Links for each task of a step: steps are many, and tasks without work leave files and records too.
+TASK_LINKS = 50_000
 MARGIN = 1.0
 
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -80,18 +82,22 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tole
     )
     out = steps.groupBy("kind", "host").agg(F.sum("n").alias("out"))
     steps = materialize(steps.join(apart(out), ["kind", "host"]).select("kind", "host", "next", (F.col("n") / F.col("out")).alias("share")))
+    tasks = steps.count() // TASK_LINKS + 1
+    steps = materialize(steps.coalesce(tasks))
     total = seeds.groupBy("kind").agg(F.sum("weight").alias("total"))
     weight = F.col("weight") / F.col("total")
     # Each host keeps a part of the weight that reaches it and passes the rest on.
-    moving = materialize(seeds.join(total, "kind").select("kind", "host", weight.alias("moving")))
+    moving = materialize(seeds.join(total, "kind").select("kind", "host", weight.alias("moving")).coalesce(tasks))
     reached, left = [moving], damping
     while left > tolerance:
         for _ in range(STEPS):
             passed = (F.col("share") * F.col("moving") * damping).alias("moving")
-            moving = materialize(steps.join(moving, ["kind", "host"]).select("kind", F.col("next").alias("host"), passed).groupBy("kind", "host").agg(F.sum("moving").alias("moving")))
+            onward = steps.join(moving, ["kind", "host"]).select("kind", F.col("next").alias("host"), passed)
+            moving = materialize(onward.groupBy("kind", "host").agg(F.sum("moving").alias("moving")).coalesce(tasks))
             reached.append(moving)
         free_shuffles(steps.sparkSession)
-        left = (moving.groupBy("kind").agg(F.sum("moving").alias("left")).agg(F.max("left")).first()[0] or 0) * damping
+        still = moving.agg(*(F.sum(F.when(F.col("kind") == kind, F.col("moving"))) for kind in ("trust", "distrust"))).first()
+        left = max(part or 0 for part in still) * damping
     return reduce(DataFrame.unionByName, reached).groupBy("kind", "host").agg((F.sum("moving") * (1 - damping)).alias("score"))
 
 

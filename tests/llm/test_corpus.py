@@ -279,6 +279,19 @@ def test_trust_equals_plain_page_rank(spark):
         assert all(h in found for h, w in zip(names, want) if w > 1e-3)
 
 
+def test_walks_over_few_links_take_few_tasks(spark, monkeypatch):
+    stored, store = [], host_trust.materialize
+    monkeypatch.setattr(host_trust, "materialize", lambda df: stored.append(store(df)) or stored[-1])
+    edges = spark.createDataFrame([(f"h{i}", f"h{i + 1}", 1.0) for i in range(20)], "from_host string, to_host string, n double")
+    seeds = spark.createDataFrame([("trust", "h0", 1.0), ("distrust", "h9", 1.0)], "kind string, host string, weight double")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        host_trust.propagate(edges, seeds)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(stored) > 20 and all(df.rdd.getNumPartitions() == 1 for df in stored[1:])
+
+
 def test_likely_rows_lose_no_wanted_row(spark):
     df = spark.range(-3000, 3000).select(F.xxhash64("id").alias("key"), "id").unionByName(spark.createDataFrame([(None, 1), (0, 2), (-1, 3)], "key long, id long"))
     wanted = df.where("id % 7 = 0 OR key IN (0, -1)").select("key")
