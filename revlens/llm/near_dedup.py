@@ -9,8 +9,9 @@ share one of 32 buckets except with a chance under 1e-9.
 
 Equal sets are one node from the start, whatever their number.  Within a bucket,
 candidates are a star: one member, drawn by hash, against all others, so a
-bucket of n members gives n - 1 pairs and not n * n.  Every candidate is compared
-on the full shingle sets.  Buckets that still hold several components get a few
+bucket of n members gives n - 1 pairs and not n * n.  Most candidates share a
+passage and no more; a few bits of each set prove that and drop them.  All others
+are compared on the full shingle sets.  Buckets that still hold several components get a few
 other centres in the next turns, which join most of a large group.
 
 Stars can miss a link between two members that never were a centre.  So the
@@ -26,7 +27,7 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StructField, StructType
 
@@ -44,6 +45,8 @@ CENTRES = 4
 BATCH_BYTES = 4 << 20
 #: Classes of shingles whose frequencies order them from rare to common.
 CLASSES = 1 << 20
+#: Bits of a set's parities; the more, the longer the texts that they tell apart.
+PARITIES = 256
 
 _EDGES = np.arange(BINS, dtype=np.uint64) << np.uint64(64 - 7)
 _DRAWS = np.argsort(W.mix(np.arange(BINS * BINS, dtype=np.uint64)).reshape(BINS, BINS), axis=1)
@@ -61,6 +64,18 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return shingles[first[source]]
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """For each class of shingles whether the set has an odd number of them, as bits of ``PARITIES // 64`` words."""
+    odd = np.bincount((shingles >> np.uint64(20) & np.uint64(PARITIES - 1)).astype(np.int64), minlength=PARITIES) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def _may_be_alike(percent: int, size: str, bits: str, other_size: str, other_bits: str) -> Column:
+    """False only for sets that differ in too many shingles: each differing parity takes one at least."""
+    differing = sum(F.bit_count(F.col(bits)[i].bitwiseXOR(F.col(other_bits)[i])) for i in range(PARITIES // 64))
+    return (100 + percent) * differing <= (100 - percent) * (F.col(size) + F.col(other_size))
+
+
 def _sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
     """The sorted shingle set of each text, one at a time: only a block's shingles are in memory."""
     data, begins = W.text_bytes(column)
@@ -76,11 +91,12 @@ def _fingerprints(size: int):
     bands = np.arange(BINS // ROWS, dtype=np.uint64)
 
     def compute(column: pa.Array) -> list[pa.Array]:
-        lengths, keys, buckets = (np.zeros(len(column), t) for t in (np.int64, np.uint64, (np.uint64, len(bands))))
+        lengths, keys, buckets, odd = (np.zeros(len(column), t) for t in (np.int64, np.uint64, (np.uint64, len(bands)), (np.int64, PARITIES // 64)))
         for i, shingles in enumerate(_sets(column, size)):
             lengths[i] = len(shingles)
             if len(shingles):
                 keys[i] = np.bitwise_xor.reduce(W.mix(shingles)) ^ np.add.reduce(shingles)
+                odd[i] = parities(shingles)
                 picked = signature(shingles).reshape(len(bands), ROWS)
                 buckets[i] = (picked * W.powers(W.STEP, ROWS + 1)[1:]).sum(axis=1, dtype=np.uint64) + bands
         some = lengths > 0
@@ -89,6 +105,7 @@ def _fingerprints(size: int):
             pa.array(lengths),
             pa.array(W.mix(keys).view(np.int64), mask=~some),
             pa.ListArray.from_arrays(pa.array(at), W.signed(W.mix(buckets[some].ravel()))),
+            pa.ListArray.from_arrays(pa.array(np.arange(len(odd) + 1, dtype=np.int32) * odd.shape[1]), pa.array(odd.ravel())),
         ]
 
     return lambda: compute
@@ -130,7 +147,7 @@ def rarest(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray
 
 
 def _untested(open_nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs (a, b) of different components that hold every link between ``open_nodes`` (node, component, n_shingles)."""
+    """Pairs (a, b) of different components that hold every link between ``open_nodes`` (node, component, n_shingles, odd)."""
     texts = texts.join(open_nodes.select("node"), "node", "left_semi")
     shared = texts.sparkSession.sparkContext.broadcast(_class_counts(texts, size))
 
@@ -144,20 +161,21 @@ def _untested(open_nodes: DataFrame, texts: DataFrame, size: int, percent: int)
 
     added = StructType([StructField("rarest", ArrayType(LongType()))])
     rows = W.add_columns(texts, ["text"], ["node"], added, start).join(apart(open_nodes), "node")
-    rows = materialize(rows.select("node", "component", "n_shingles", F.posexplode("rarest").alias("place", "shingle")))
+    rows = materialize(rows.select("node", "component", "n_shingles", "odd", F.posexplode("rarest").alias("place", "shingle")))
     several = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
     rows = materialize(rows.join(apart(several), "shingle"))
-    others = rows.select("shingle", F.col("node").alias("b"), F.col("component").alias("c"), F.col("n_shingles").alias("s"), F.col("place").alias("p"))
+    others = rows.select("shingle", F.col("node").alias("b"), F.col("component").alias("c"), F.col("n_shingles").alias("s"), F.col("odd").alias("o"), F.col("place").alias("p"))
     # Two sets this alike have so many shingles in common, and all of them stand from their first common one on.
     common = F.ceil(percent * (F.col("n_shingles") + F.col("s")) / (100 + percent))
     return (
         rows.join(others, "shingle").where("node > b AND component <> c")
         .where(F.least(F.col("n_shingles") - F.col("place"), F.col("s") - F.col("p")) >= common)
+        .where(_may_be_alike(percent, "n_shingles", "odd", "s", "o"))
         .select(F.col("node").alias("a"), "b").distinct()
     )
 
 
-def _row_key(id_col: str, text_col: str) -> F.Column:
+def _row_key(id_col: str, text_col: str) -> Column:
     """The same for rows with equal id and text only, ids missing or shared included."""
     return F.xxhash64(F.col(id_col), F.col(text_col).cast("string"))
 
@@ -167,15 +185,15 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, size: int, percent: in
     prepare(docs.sparkSession).conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), _row_key(id_col, text_col).alias("row_key"))
     added = StructType(
-        [StructField("n_shingles", LongType()), StructField("node", LongType()), StructField("buckets", ArrayType(LongType()))]
+        [StructField("n_shingles", LongType()), StructField("node", LongType()), StructField("buckets", ArrayType(LongType())), StructField("odd", ArrayType(LongType()))]
     )
     prints = materialize(W.add_columns(docs, ["text"], ["id", "row_key"], added, _fingerprints(size)))
     nodes = prints.where("node IS NOT NULL").groupBy("node").agg(
-        F.min("id").alias("lowest"), F.min("row_key").alias("row_key"), F.first("buckets").alias("buckets"), F.first("n_shingles").alias("n_shingles")
+        F.min("id").alias("lowest"), F.min("row_key").alias("row_key"), F.first("buckets").alias("buckets"), F.first("n_shingles").alias("n_shingles"), F.first("odd").alias("odd")
     )
     members = nodes.select("node", "n_shingles", F.explode(F.array_distinct("buckets")).alias("bucket"))
     crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = materialize(members.join(apart(crowded), "bucket"))
+    members = materialize(members.join(apart(crowded), "bucket").join(nodes.select("node", "odd"), "node"))
 
     wanted = materialize(nodes.join(members.select("node").distinct(), "node").select("node", "row_key"))
     texts = likely_rows(docs, wanted, "row_key").join(wanted, "row_key").dropDuplicates(["row_key"]).select("node", "text")
@@ -236,7 +254,7 @@ def _linked(members: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
         # The first turn draws one order for all buckets, which gives the fewest distinct pairs; later ones draw several.
         spread = F.pmod("bucket", F.lit(4 if turn else 1))
         drawn = [
-            F.min(F.struct(F.xxhash64("node", F.lit(turn), F.lit(k), spread).alias("o"), F.col("node").alias("n"), F.col("component").alias("c"), F.col("n_shingles").alias("s")))
+            F.min(F.struct(F.xxhash64("node", F.lit(turn), F.lit(k), spread).alias("o"), F.col("node").alias("n"), F.col("component").alias("c"), F.col("n_shingles").alias("s"), F.col("odd").alias("odd")))
             for k in range(CENTRES if turn else 1)
         ]
         centres = (
@@ -247,9 +265,10 @@ def _linked(members: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
         )
         pairs = (
             placed.join(apart(centres), "bucket")
-            .select("node", "component", "n_shingles", F.explode("centres").alias("centre")).where("component <> centre.c")
+            .select("node", "component", "n_shingles", "odd", F.explode("centres").alias("centre")).where("component <> centre.c")
             # Sets too unequal in size cannot have that much in common.
             .where(100 * F.least("n_shingles", "centre.s") >= percent * F.greatest("n_shingles", "centre.s"))
+            .where(_may_be_alike(percent, "n_shingles", "odd", "centre.s", "centre.odd"))
             .select(F.greatest("node", "centre.n").alias("a"), F.least("node", "centre.n").alias("b")).distinct()
         )
         if tested is not None:
@@ -264,7 +283,7 @@ def _linked(members: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
             break
     placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     several = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
-    open_nodes = materialize(placed.join(apart(several), "bucket").select("node", "component", "n_shingles").distinct())
+    open_nodes = materialize(placed.join(apart(several), "bucket").select("node", "component", "n_shingles", "odd").distinct())
     if open_nodes.isEmpty():
         return groups
     pairs = materialize(_untested(open_nodes, texts, size, percent).join(tested, ["a", "b"], "left_anti"))

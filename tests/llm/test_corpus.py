@@ -71,6 +71,29 @@ def test_near_duplicates_in_a_family_of_similar_texts(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == want
 
 
+def test_texts_that_only_share_a_passage_are_not_compared(spark, monkeypatch):
+    """Half of each text is the same in all of them, so they share buckets, but no two are alike."""
+    compared, judge = [], near_dedup._confirmed
+    monkeypatch.setattr(near_dedup, "_confirmed", lambda pairs, *rest: compared.append(pairs.count()) or judge(pairs, *rest))
+    passage = made_up_words(99, 150)
+    rows = [(i, " ".join(passage + made_up_words(i, 150))) for i in range(200)] + [(500, " ".join(passage + made_up_words(0, 150)[:-1]))]
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in got.where("NOT kept").collect()} == {500}
+    assert 1 <= sum(compared) <= 20
+
+
+def test_parities_never_part_texts_that_are_alike(spark):
+    draw, rows = np.random.default_rng(5), []
+    for n in (1, 5, 7, 40, 400, 5000):
+        for _ in range(20):
+            both = draw.integers(0, 1 << 63, n, dtype=np.uint64)
+            more = draw.integers(0, 1 << 63, 15 * n // 85, dtype=np.uint64)
+            a, b = np.append(both, more[: len(more) // 2]), np.append(both, more[len(more) // 2 :])
+            rows.append((len(a), near_dedup.parities(a).tolist(), len(b), near_dedup.parities(b).tolist()))
+    made = spark.createDataFrame(rows, "s long, o array<long>, t long, p array<long>")
+    assert made.where(near_dedup._may_be_alike(85, "s", "o", "t", "p")).count() == len(rows)
+
+
 def test_repeats(docs, rows):
     want = brute.repeated_bytes(rows)
     for group in (4096, 1):  # in suffix arrays, and spread over tasks
