@@ -13,10 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators.tables import apart, materialize
+from revlens.operators.tables import materialize
 
 #: Bits of the sketch in ``likely_rows``: 8 MB at most, whatever the number of keys.
 SKETCH_BITS = 1 << 26
+#: Links for each task of a round: rounds are many, and tasks without work leave files and records too.
+TASK_LINKS = 50_000
 
 
 def free_shuffles(spark: SparkSession) -> None:
@@ -44,16 +46,19 @@ def likely_rows(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return found.where(F.call_function("getbit", byte, (bit % 8).cast("int")) == 1).select(df.columns)
 
 
-def _towards_minimum(links: DataFrame) -> DataFrame:
-    """Links (a, b), a > b, after both steps."""
+def _towards_minimum(links: DataFrame, tasks: int) -> DataFrame:
+    """Links (a, b), a > b, after both steps, in at most ``tasks`` partitions.
+
+    Merged partitions have no known order of keys, so the joins shuffle both sides and can split hot keys.
+    """
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    lowest = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
-    handed = both.join(apart(lowest), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-    lowest = handed.groupBy("a").agg(F.min("b").alias("low"))
+    lowest = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low")).coalesce(tasks)
+    handed = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).coalesce(tasks).distinct().coalesce(tasks)
+    lowest = handed.groupBy("a").agg(F.min("b").alias("low")).coalesce(tasks)
     return (
-        handed.join(apart(lowest), "a")
+        handed.join(lowest, "a")
         .select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b"))
-        .distinct()
+        .coalesce(tasks).distinct().coalesce(tasks)
     )
 
 
@@ -64,11 +69,14 @@ def components(links: DataFrame) -> DataFrame:
     links to oneself and links with a null end change nothing.
     """
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = materialize(links)
+    tasks = links.count() // TASK_LINKS + 1
+    links = links.coalesce(tasks)
     while True:
-        links = materialize(_towards_minimum(links))
+        links = materialize(_towards_minimum(links, tasks))
         free_shuffles(links.sparkSession)
         # Done when every node but the smallest ones has one link, and to a smallest one.
         ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up")), F.struct(F.col("b").alias("node"), F.lit(None).cast("int").alias("up")))).alias("e"))
-        uses = ends.groupBy("e.node").agg(F.count("e.up").alias("up"), F.count("*").alias("n"))
+        uses = ends.groupBy("e.node").agg(F.count("e.up").alias("up"), F.count("*").alias("n")).coalesce(tasks)
         if uses.where("up > 1 OR (up = 1 AND n > 1)").isEmpty():
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
