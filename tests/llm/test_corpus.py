@@ -152,6 +152,21 @@ def test_katz_counts_pairs_of_rare_words(spark):
         assert {r.doc_id: (round(r.score, 6), r.n_known) for r in got} == {i: (round(s, 6), k) for i, (s, k) in enumerate(want)}
 
 
+def test_katz_in_many_pieces(spark, monkeypatch):
+    """Scores equal a plain calculation where contexts are spread over pieces, and a stored pair takes few bytes."""
+    monkeypatch.setattr(katz, "PIECE_TOKENS", 500)
+    monkeypatch.setattr(katz, "PART_TOKENS", 3000)
+    texts = [" ".join(w for word in made_up_words(i, 100) for w in ("the", word)) for i in range(60)]
+    asked = [*texts[:5], texts[0], "the the unknown the", " ".join(made_up_words(100, 50)), "", None]
+    model = katz.train(spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], DOCS))
+    book = model.estimates.value.book
+    assert book.parts > 3 and book.pieces > 20 and book.spread[0] > 5
+    assert model.pairs.agg(F.sum(F.length("data")) / F.sum("size")).first()[0] < 12
+    got = katz.score(spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(asked)], DOCS), model).collect()
+    want = brute.katz_scores(texts, asked)
+    assert {r.doc_id: (round(r.score, 6), r.n_known) for r in got} == {i: (round(s, 6), k) for i, (s, k) in enumerate(want)}
+
+
 def test_katz_cut_among_large_counts(spark):
     table = spark.createDataFrame([(n,) for n in (900_000, 800_000, 300_000, 300_000, 200_000, 7)], "n long")
     assert [katz._most_frequent(table, limit) for limit in (1, 2, 3, 4, 5, 9)] == [900_000, 800_000, 800_000, 300_000, 200_000, 7]
